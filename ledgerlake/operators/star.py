@@ -197,21 +197,25 @@ def eligible_transactions(transactions: DataFrame, accounts: DataFrame, rates: D
 
 
 def transaction_summary(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
-                        rules: FactRules = DEFAULT_RULES) -> DataFrame:
+                        rules: FactRules = DEFAULT_RULES, batch_column: str | None = None) -> DataFrame:
     """Eligible entries keyed by their resolved contract, summed at a 26-column grain.
 
     The customer id is trimmed and renamed ``transaction_customer_id``. NULL
-    keys group together; an all-NULL group sums to NULL.
+    keys group together; an all-NULL group sums to NULL. With
+    ``batch_column`` (a column of ``transactions``) each batch is summarised
+    on its own and the column is kept, which equals summarising every batch
+    separately, in one pass.
     """
     rows = attach_rates(transactions, accounts, rates, rules).where(is_eligible(rules))
     rows = resolve_contract_key(rows, rules)
     rows = rows.withColumn("transaction_customer_id", F.trim(F.col("customer_id")))
-    return (rows.groupBy(*SUMMARY_GROUP_COLUMNS)
+    extra = (batch_column,) if batch_column else ()
+    return (rows.groupBy(*SUMMARY_GROUP_COLUMNS, *extra)
             .agg(F.sum("amount_tech").alias("amount_tech"),
                  F.sum("amount_national").alias("amount_national")))
 
 
-def fact_table(summary: DataFrame, dimension: DataFrame) -> DataFrame:
+def fact_table(summary: DataFrame, dimension: DataFrame, batch_column: str | None = None) -> DataFrame:
     """The summary with contract type and dates from the dimension (left join).
 
     Each matching dimension row yields one fact row, so repeated contracts
@@ -220,7 +224,8 @@ def fact_table(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     """
     contracts = dimension.select(*CONTRACT_KEY, F.col("customer_type").alias("contract_type"),
                                  "start_date", "end_date")
-    return summary.join(contracts, list(CONTRACT_KEY), "left").select(*FACT_COLUMNS)
+    extra = (batch_column,) if batch_column else ()
+    return summary.join(contracts, list(CONTRACT_KEY), "left").select(*FACT_COLUMNS, *extra)
 
 
 def build_fact(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,

@@ -209,3 +209,39 @@ def apply_batches_by_month(batches: DataFrame, path: str, month_column: str,
     if ledger_path:
         fs.write_text(ledger_path, str(bounds["hi"]))
     return [bounds["lo"], bounds["hi"]]
+
+
+# ---------------------------------------------------------------- catalog registration
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                   partition_columns: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Make a written dataset queryable by ``name`` with every partition discovered.
+
+    The table is declared with ``schema`` (partition labels included, so
+    their types are never inferred) and its partitions are recovered from the
+    folders, since a partitioned table registered over existing data would
+    otherwise read as empty.
+    """
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        parts = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_columns)})"
+                 if partition_columns else "")
+        spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{parts} LOCATION '{path}'")
+    if partition_columns:
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def reporting_view(spark: SparkSession, name: str, query: DataFrame) -> DataFrame:
+    """Create or replace the named reporting view over ``query``.
+
+    The view stores the query's plan, not its rows, so it shows the tables'
+    current content each time it is read.
+    """
+    query.createOrReplaceTempView(name)
+    return spark.table(name)
