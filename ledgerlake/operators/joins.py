@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(*frames: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+    """Mark each frame for broadcast when it holds at most ``max_rows`` rows.
 
-    The count is one cheap pass over a reference table; beyond the limit the
-    frame is returned unchanged and the join shuffles instead.
+    The sizes of all frames are checked in one job that stops counting at
+    ``max_rows + 1``; a frame beyond the limit is returned unchanged and its
+    join shuffles instead. Returns one frame, or a list for several.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    probes = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
+              .select(F.lit(i).alias("i"), "n") for i, df in enumerate(frames)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    sizes = {r["i"]: r["n"] for r in union.collect()}
+    checked = [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
+    return checked[0] if len(checked) == 1 else checked

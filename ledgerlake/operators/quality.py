@@ -144,9 +144,9 @@ def with_rule_results(transactions: DataFrame, accounts: DataFrame, rates: DataF
     * ``known_nature``: the nature is exactly one of IN, EX, OT, RE, CA;
     * ``has_amounts``: both amounts are present.
     """
-    acc = broadcast_if_small(accounts.select("account_id", "account_version").distinct()
-                             .withColumn("_acc", F.lit(True)))
-    pairs = broadcast_if_small(rates.select("rate_month", "currency_id").distinct())
+    acc, pairs = broadcast_if_small(
+        accounts.select("account_id", "account_version").distinct().withColumn("_acc", F.lit(True)),
+        rates.select("rate_month", "currency_id").distinct())
     cur = pairs.select(F.col("rate_month").alias("_cm"), F.col("currency_id").alias("_cc"),
                        F.lit(True).alias("_cur"))
     pri = pairs.select(F.col("rate_month").alias("_pm"), F.col("currency_id").alias("_pc"),

@@ -57,8 +57,8 @@ def rate_loss_report(transactions: DataFrame, accounts: DataFrame, rates: DataFr
     One row per (process month, balance currency), NULL currency included.
     Rate lookups use distinct (month, currency) pairs, so nothing multiplies.
     """
-    acc = broadcast_if_small(allowed_accounts(accounts, rules).select("account_id", "account_version"))
-    known = broadcast_if_small(rates.select("rate_month", "currency_id").distinct())
+    acc, known = broadcast_if_small(allowed_accounts(accounts, rules).select("account_id", "account_version"),
+                                    rates.select("rate_month", "currency_id").distinct())
     cur = known.select(F.col("rate_month").alias("_cm"), F.col("currency_id").alias("_cc"),
                        F.lit(True).alias("_has_current"))
     pri = known.select(F.col("rate_month").alias("_pm"), F.col("currency_id").alias("_pc"),

@@ -154,10 +154,10 @@ def attach_rates(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
     rate is dropped even when its account needs none. Adds ``account_code``,
     ``current_rate``, ``prior_rate`` and ``amount_national``.
     """
-    acc = broadcast_if_small(allowed_accounts(accounts, rules))
-    rate_rows = rates.select("rate_month", "currency_id", "exchange_rate")
-    current = broadcast_if_small(_rate_side(rate_rows, "current"))
-    prior = broadcast_if_small(_rate_side(rate_rows, "prior"))
+    acc, rate_rows = broadcast_if_small(
+        allowed_accounts(accounts, rules), rates.select("rate_month", "currency_id", "exchange_rate"))
+    current = _rate_side(rate_rows, "current")
+    prior = _rate_side(rate_rows, "prior")
     joined = (
         transactions.withColumn("_prior_month", prior_month_key("process_month"))
         .join(acc, ["account_id", "account_version"], "inner")

@@ -116,3 +116,99 @@ def read_legacy_snapshots(spark: SparkSession, path: str, schema: T.StructType)
     df = spark.read.schema(full).parquet(path)
     return df.withColumn("snapshot_id", F.concat(
         "year", "month", "day", F.lit("T"), F.regexp_replace("time", ":", "")))
+
+
+# ---------------------------------------------------------------- result sets stored as files
+
+def read_result_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored result set with an explicit all-text, nullable schema.
+
+    Only the column names come from the file footer; every value is read as
+    text, so an all-NULL column or a mistyped file never changes the types.
+    """
+    from ledgerlake.functions.schema import text_schema
+
+    columns = spark.read.parquet(path).columns
+    return spark.read.schema(text_schema(columns)).parquet(path)
+
+
+DEFAULT_RUN_TIMES = (datetime(2023, 1, 2, 6, 0, 0), datetime(2023, 1, 3, 6, 30, 15))
+
+
+def _claims_inputs(spark: SparkSession, source_dir: str):
+    from ledgerlake.sources.catalog import declared_columns
+    from ledgerlake.tables import CATALOG, CLAIM_PAYMENTS_RESULT, read_table, table_path
+
+    result = read_result_as_text(spark, table_path(source_dir, CLAIM_PAYMENTS_RESULT))
+    declared = declared_columns(read_table(spark, source_dir, CATALOG), "raw", "latest_claim_payments")
+    return result, declared
+
+
+def extract_claim_payments(spark: SparkSession, source_dir: str,
+                           run_time: datetime = DEFAULT_RUN_TIMES[0]) -> DataFrame:
+    """Extract job for the claim-payments result: type, archive, publish latest."""
+    from ledgerlake.session import run_folder
+
+    result, declared = _claims_inputs(spark, source_dir)
+    return extract_to_raw(result, f"{run_folder(spark, 'raw')}", "claim_payments", run_time, declared)
+
+
+def extract_claim_payment_runs(spark: SparkSession, source_dir: str,
+                               run_times: tuple[datetime, ...] = DEFAULT_RUN_TIMES) -> DataFrame:
+    """Run the claim-payments extract once per run time; return the snapshot history."""
+    from ledgerlake.session import run_folder
+
+    result, declared = _claims_inputs(spark, source_dir)
+    root = run_folder(spark, "raw")
+    latest = None
+    for run_time in sorted(run_times):
+        latest = extract_to_raw(result, root, "claim_payments", run_time, declared)
+    return read_snapshots(spark, RawLayout(root, "claim_payments"), latest.schema)
+
+
+# ---------------------------------------------------------------- legacy calendar
+
+_LEGACY_WRITE = {
+    "spark.sql.parquet.outputTimestampType": "INT96",
+    "spark.sql.parquet.int96RebaseModeInWrite": "LEGACY",
+    "spark.sql.parquet.datetimeRebaseModeInWrite": "LEGACY",
+}
+
+
+def write_legacy_calendar(df: DataFrame, path: str) -> None:
+    """Write Parquet with dates and timestamps rebased to the hybrid Julian calendar.
+
+    For readers that expect the legacy calendar. The rebase is a session
+    setting in Spark, so it is set for this write only and restored after.
+    """
+    spark = df.sparkSession
+    previous = {k: spark.conf.get(k, None) for k in _LEGACY_WRITE}
+    try:
+        for k, v in _LEGACY_WRITE.items():
+            spark.conf.set(k, v)
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def read_legacy_calendar(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read Parquet written with legacy calendar rebasing, rebasing values back."""
+    reader = spark.read.option("int96RebaseMode", "LEGACY").option("datetimeRebaseMode", "LEGACY")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
+def legacy_calendar_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the product table with legacy calendar rebasing and read it back."""
+    from ledgerlake.session import run_folder
+    from ledgerlake.tables import PRODUCTS, read_table
+
+    products = read_table(spark, source_dir, PRODUCTS)
+    path = f"{run_folder(spark, 'raw')}/product_info"
+    write_legacy_calendar(products, path)
+    return read_legacy_calendar(spark, path, products.schema)

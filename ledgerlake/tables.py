@@ -39,9 +39,12 @@ class RawTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.source_dir, name)
+        return self._frames[name]
 
     @property
     def transactions(self) -> DataFrame:
