@@ -10,6 +10,8 @@ instead of one Spark job per batch.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ from ledgerlake.sinks import lake, warehouse
 from ledgerlake.tables import RawTables
 
 
+def _suffix(root: str) -> str:
+    """Short, stable tag of a run folder, used to name its warehouse tables."""
+    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+
+
 def batch_facts(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
                 dimension: DataFrame, rules: star.FactRules = star.DEFAULT_RULES) -> DataFrame:
     """The fact of every extraction-day batch, tagged with the batch day."""
@@ -45,7 +52,7 @@ def load_fact_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "warehouse")
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     facts = batch_facts(raw.transactions, raw.accounts, raw.rates, dimension)
-    table = f"wh_fact_{root.rsplit('-', 1)[-1]}"
+    table = f"wh_fact_{_suffix(root)}"
     load_fact_batches(facts, table, f"{root}/fact")
     return warehouse.read_fact(spark, table, list(star.FACT_COLUMNS))
 
@@ -53,7 +60,7 @@ def load_fact_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension load of the product table: widen smallint, binary to text, refresh."""
     root = run_folder(spark, "warehouse")
-    table = f"wh_dim_product_{root.rsplit('-', 1)[-1]}"
+    table = f"wh_dim_product_{_suffix(root)}"
     return warehouse.load_dimension(RawTables(spark, source_dir).products, table, f"{root}/dim_product")
 
 
@@ -65,7 +72,7 @@ def load_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     analytics = f"{root}/analytics"
     build_fact_job(spark, source_dir, analytics)
     published = spark.read.parquet(f"{analytics}/contract_dimension")
-    table = f"wh_dim_contract_{root.rsplit('-', 1)[-1]}"
+    table = f"wh_dim_contract_{_suffix(root)}"
     return warehouse.load_dimension(published, table, f"{root}/dim_contract")
 
 
@@ -103,7 +110,7 @@ def product_month_view(spark: SparkSession, source_dir: str,
     """Named reporting view: national amount per product and month over the loaded fact."""
     raw = RawTables(spark, source_dir)
     root = run_folder(spark, "warehouse")
-    suffix = root.rsplit("-", 1)[-1]
+    suffix = _suffix(root)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     fact_table = f"wh_fact_{suffix}"
     load_fact_batches(batch_facts(raw.transactions, raw.accounts, raw.rates, dimension),
@@ -139,7 +146,7 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
 
     raw = RawTables(spark, source_dir)
     root = root or run_folder(spark, "warehouse-run")
-    suffix = root.rsplit("-", 1)[-1]
+    suffix = _suffix(root)
     stage_path = f"{root}/stage/transaction_data"
     stage_deliveries(raw.transactions, stage_path, ledger_path=f"{root}/stage/_applied_transaction_data")
     staged = lake.read_months(spark, stage_path, raw.transactions.schema)

@@ -7,7 +7,7 @@ from ledgerlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="ledgerlake-tests", shuffle_partitions=8,
+    session = build_session("local[8]", app_name="ledgerlake-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="ledgerlake-tests-")
