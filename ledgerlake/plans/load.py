@@ -159,7 +159,7 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     lake.refresh_table(fact, f"{analytics}/fact_table")
     fact = spark.read.parquet(f"{analytics}/fact_table")
 
-    report = validation_run(spark, source_dir, transactions=staged,
+    report = validation_run(spark, source_dir, transactions=staged, staged=staged,
                             report_path=f"{root}/quality/validation_report")
     if block_on_quality:
         raise_on_failures(report)

@@ -14,7 +14,7 @@ from ledgerlake.functions.schema import conform_schema, conversion_failures
 from ledgerlake.operators import quality
 from ledgerlake.session import run_folder
 from ledgerlake.sinks import lake
-from ledgerlake.sources.catalog import declared_columns, declared_tables
+from ledgerlake.sources.catalog import declared_columns, declared_database
 from ledgerlake.tables import (
     ACCOUNTS, CONTRACTS, PARTNERS, PRODUCTS, RATES, SPECIAL_CONTRACTS, TRANSACTIONS, RawTables,
 )
@@ -58,12 +58,11 @@ def claims_paid_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _schema_subjects(raw: RawTables) -> tuple[dict, dict]:
-    tables = declared_tables(raw.catalog, RAW_DATABASE)
-    declared = {t: declared_columns(raw.catalog, RAW_DATABASE, t) for t in tables}
+    declared = declared_database(raw.catalog, RAW_DATABASE)
     subjects = {}
-    for t in tables:
+    for t, columns in declared.items():
         if t == CLAIMS_LATEST:
-            subjects[t] = typed_claim_payments(raw).schema
+            subjects[t] = conform_schema(raw.claim_payments_result, columns).schema
         else:
             subjects[t] = raw[t].schema
     return subjects, declared
@@ -76,19 +75,21 @@ def schema_report(spark: SparkSession, source_dir: str, block: bool = False) ->
     return quality.check_schema(spark, subjects, declared, block=block)
 
 
-def row_count_report(spark: SparkSession, source_dir: str,
-                     transactions: DataFrame | None = None) -> DataFrame:
+def row_count_report(spark: SparkSession, source_dir: str, transactions: DataFrame | None = None,
+                     staged: DataFrame | None = None) -> DataFrame:
     """Row counts of the raw tables, and of the monthly stage against its source.
 
-    The ledger is staged by month into a fresh folder and counted back; the
-    stage passes only when it holds exactly the source's row count.
+    Without ``staged``, the ledger (or ``transactions``) is staged by month
+    into a fresh folder and counted back. The stage passes only when it holds
+    exactly the source's row count.
     """
     raw = RawTables(spark, source_dir)
     tables = {name: raw[name] for name in COUNTED_TABLES}
     source = transactions if transactions is not None else raw.transactions
-    stage_path = f"{run_folder(spark, 'stage')}/transaction_data"
-    lake.write_months(source, stage_path, "process_month")
-    staged = lake.read_months(spark, stage_path, source.schema)
+    if staged is None:
+        stage_path = f"{run_folder(spark, 'stage')}/transaction_data"
+        lake.write_months(source, stage_path, "process_month")
+        staged = lake.read_months(spark, stage_path, source.schema)
     expected = source.count()
     tables["stage.transaction_data"] = staged
     return quality.check_row_count(tables, {"stage.transaction_data": (expected, expected)})
@@ -131,11 +132,15 @@ def gate_transactions(spark: SparkSession, source_dir: str, max_rejected_share:
 
 
 def validation_run(spark: SparkSession, source_dir: str, transactions: DataFrame | None = None,
-                   report_path: str | None = None) -> DataFrame:
-    """The validation job: schema, row-count, NULL and rule checks in one written report."""
+                   report_path: str | None = None, staged: DataFrame | None = None) -> DataFrame:
+    """The validation job: schema, row-count, NULL and rule checks in one written report.
+
+    ``transactions`` replaces the raw ledger as the checked rows (for example
+    the monthly stage); ``staged`` is an existing stage of those rows to count.
+    """
     report = quality.validation_report(
         schema_report(spark, source_dir),
-        row_count_report(spark, source_dir, transactions),
+        row_count_report(spark, source_dir, transactions, staged),
         null_report(spark, source_dir, transactions),
         rule_report(spark, source_dir, transactions))
     path = report_path or f"{run_folder(spark, 'quality')}/validation_report"

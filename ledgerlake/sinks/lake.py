@@ -98,17 +98,25 @@ def publish_dimension(df: DataFrame, analytics_root: str, output_name: str) -> s
 PARTITION_COLUMNS = ("year", "month")
 
 
-def validate_months(df: DataFrame, month_column: str) -> None:
-    """Raise :class:`InvalidMonthError` if any month key is NULL or not a real month.
-
-    One aggregate pass; the error lists up to twenty offending keys.
-    """
+def _raise_invalid_months(df: DataFrame, month_column: str) -> None:
     bad = df.where(~is_valid_month(month_column))
     offenders = (bad.groupBy(month_column).agg(F.count(F.lit(1)).alias("rows"))
                  .orderBy(F.col(month_column).asc_nulls_first()).limit(20).collect())
-    if offenders:
-        listed = ", ".join(f"{r[month_column]!r} ({r['rows']} rows)" for r in offenders)
-        raise InvalidMonthError(f"invalid values in month column {month_column}: {listed}")
+    listed = ", ".join(f"{r[month_column]!r} ({r['rows']} rows)" for r in offenders)
+    raise InvalidMonthError(f"invalid values in month column {month_column}: {listed}")
+
+
+def validate_months(df: DataFrame, month_column: str, *extra_aggregates) -> dict:
+    """Raise :class:`InvalidMonthError` if any month key is NULL or not a real month.
+
+    One aggregate pass, which also computes ``extra_aggregates`` (named
+    columns) for the caller and returns them. Only when a month is invalid
+    does a second query list up to twenty offending keys for the error.
+    """
+    summary = df.agg(F.count_if(~is_valid_month(month_column)).alias("_invalid"), *extra_aggregates).first()
+    if summary["_invalid"]:
+        _raise_invalid_months(df, month_column)
+    return {k: v for k, v in summary.asDict().items() if k != "_invalid"}
 
 
 def with_month_partitions(df: DataFrame, month_column: str) -> DataFrame:
@@ -120,23 +128,23 @@ def with_month_partitions(df: DataFrame, month_column: str) -> DataFrame:
                            "month": month_number_label(month_column)})
 
 
-def write_months(df: DataFrame, path: str, month_column: str, validate: bool = True,
-                 files_per_month: int = 8) -> None:
+def write_months(df: DataFrame, path: str, month_column: str, validate: bool = True) -> None:
     """Replace the months present in ``df`` at ``path``; other months stay.
 
     The month key is validated before anything is written, so a NULL or
-    impossible month changes nothing. Rows are clustered by partition and by a
-    deterministic hash of the row into ``files_per_month`` groups, so a month
-    holding a large share of the rows is written by several tasks and a task
-    retry reproduces the same files. Spark's dynamic partition overwrite
-    replaces exactly the partitions the batch contains at job commit; a failed
-    write leaves every month as it was. An empty batch writes nothing.
+    impossible month changes nothing. Rows are rebalanced by partition label
+    before the write: adaptive execution packs small months into few tasks
+    and splits a month holding a large share of the rows over several, so
+    each month is written as a few well-sized files. The shuffle hashes the
+    labels, so a task retry reproduces the same files. Spark's dynamic
+    partition overwrite replaces exactly the partitions the batch contains at
+    job commit; a failed write leaves every month as it was. An empty batch
+    writes nothing.
     """
     if validate:
         validate_months(df, month_column)
     labelled = with_month_partitions(df, month_column)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
-    (labelled.repartition(*[F.col(c) for c in PARTITION_COLUMNS], spread)
+    (labelled.hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)
@@ -198,8 +206,8 @@ def apply_batches_by_month(batches: DataFrame, path: str, month_column: str,
         if done:
             batch_type = batches.schema[batch_column].dataType
             pending = pending.where(F.col(batch_column) > F.lit(done).cast(batch_type))
-    validate_months(pending, month_column)
-    bounds = pending.agg(F.min(batch_column).alias("lo"), F.max(batch_column).alias("hi")).first()
+    bounds = validate_months(pending, month_column,
+                             F.min(batch_column).alias("lo"), F.max(batch_column).alias("hi"))
     if bounds["hi"] is None:
         return []
     net = latest_batch_per_month(pending, month_column, batch_column)

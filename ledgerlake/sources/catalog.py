@@ -32,3 +32,14 @@ def declared_schema(catalog: DataFrame, database: str, table: str) -> T.StructTy
     """The declared columns as a nullable ``StructType``."""
     return T.StructType([T.StructField(name, T._parse_datatype_string(type_name), True)
                          for name, type_name in declared_columns(catalog, database, table)])
+
+
+def declared_database(catalog: DataFrame, database: str) -> dict[str, list[tuple[str, str]]]:
+    """Every table of a catalog database with its declared columns, in one small collect."""
+    rows = (catalog.where(F.lower("database_name") == database.lower())
+            .select("table_name", "column_name", "data_type", "ordinal").distinct()
+            .orderBy("table_name", "ordinal").collect())
+    tables: dict[str, list[tuple[str, str]]] = {}
+    for r in rows:
+        tables.setdefault(r["table_name"], []).append((r["column_name"], r["data_type"]))
+    return tables
