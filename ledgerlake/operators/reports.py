@@ -280,3 +280,38 @@ def approx_balance_quantiles(transactions: DataFrame, accounts: DataFrame,
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("account_code", "n",
                     *[F.col("q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])]))
+
+
+# ---------------------------------------------------------------- load and partner audits
+
+def contract_partner_mismatch(summary: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Summary rows of known contracts whose partner is none of the contract's partners.
+
+    The transaction's partner (NULL read as the dimension's default 0) is
+    compared with the partners the contract dimension lists for the contract.
+    Contracts missing from the dimension are left to the coverage report.
+    One row per contract, partner and month with the rows and amounts.
+    """
+    keys = dimension.select(*CONTRACT_KEY).distinct()
+    partners = dimension.select(*CONTRACT_KEY, F.col("partner_id").alias("_partner")).distinct()
+    rows = summary.withColumn("_partner", F.coalesce(F.col("partner_id"), F.lit(0).cast("bigint")))
+    mismatched = (rows.join(keys, list(CONTRACT_KEY), "left_semi")
+                  .join(partners, [*CONTRACT_KEY, "_partner"], "left_anti"))
+    return (mismatched.groupBy(*CONTRACT_KEY, "partner_id", "process_month")
+            .agg(F.count(F.lit(1)).alias("summary_rows"),
+                 F.sum("amount_national").alias("amount_national")))
+
+
+def warehouse_load_audit(batch_facts: DataFrame, batch_column: str) -> DataFrame:
+    """Per extraction day and month: fact rows loaded and the later batch that replaced them.
+
+    Batch facts are first reduced to one row per (day, month); the next
+    loading day of each month is then found over that small table. Rows of a
+    day with no later batch for the month are the ones the warehouse keeps.
+    """
+    per_batch = (batch_facts.groupBy(F.col(batch_column).alias("batch_date"), "process_month")
+                 .agg(F.count(F.lit(1)).alias("fact_rows"),
+                      F.sum("amount_national").alias("amount_national")))
+    order = Window.partitionBy("process_month").orderBy("batch_date")
+    return (per_batch.withColumn("replaced_by", F.lead("batch_date").over(order))
+            .withColumn("live", F.col("replaced_by").isNull()))

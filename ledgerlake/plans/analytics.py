@@ -177,3 +177,9 @@ def approx_balance_thresholds(spark: SparkSession, source_dir: str) -> DataFrame
     """Approximate balance quantiles per account code."""
     raw = RawTables(spark, source_dir)
     return reports.approx_balance_quantiles(raw.transactions, raw.accounts)
+
+
+def partner_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary rows whose transaction partner is not a partner of the contract."""
+    raw = RawTables(spark, source_dir)
+    return reports.contract_partner_mismatch(_summary(raw, star.DEFAULT_RULES), _dimension(raw))

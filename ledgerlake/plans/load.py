@@ -168,3 +168,12 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     table = f"wh_fact_{suffix}"
     warehouse.load_fact_by_month(fact, table, f"{root}/warehouse/fact", "process_month")
     return warehouse.read_fact(spark, table, list(star.FACT_COLUMNS))
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which extraction day's fact rows each month keeps, and which batches were replaced."""
+    from ledgerlake.operators.reports import warehouse_load_audit
+
+    raw = RawTables(spark, source_dir)
+    dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
+    return warehouse_load_audit(batch_facts(raw.transactions, raw.accounts, raw.rates, dimension), DELIVERY_DAY)

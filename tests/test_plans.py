@@ -25,6 +25,7 @@ JOBS = {
     "check_rules": quality_jobs.rule_report,
     "check_row_count": quality_jobs.row_count_report,
     "quality_gate_transactions": quality_jobs.gate_transactions,
+    "warehouse_load_audit": load.load_audit,
 }
 
 

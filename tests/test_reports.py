@@ -25,6 +25,7 @@ REPORTS = {
     "fact_reconciliation_by_month": analytics.reconciliation_by_month,
     "late_entry_report": analytics.late_entries,
     "redelivery_differences": analytics.changed_redeliveries,
+    "contract_partner_mismatch": analytics.partner_mismatches,
 }
 
 
