@@ -128,9 +128,20 @@ def widen_smallint(df: DataFrame) -> DataFrame:
                        else F.col(f.name) for f in df.schema.fields])
 
 
-def binary_to_string(df: DataFrame) -> DataFrame:
-    """Cast every binary column to text (UTF-8 bytes give their text); for dimensions."""
-    return df.select(*[F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, T.BinaryType)
+def binary_to_string(df: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """Cast every binary column to text; for dimensions.
+
+    ``utf-8`` decodes the bytes (valid UTF-8 gives exactly its text; other
+    bytes give replacement characters); ``hex`` writes them as hexadecimal
+    text, which keeps every byte value.
+    """
+    if encoding not in ("utf-8", "hex"):
+        raise ValueError("encoding must be 'utf-8' or 'hex'")
+
+    def convert(name: str):
+        return F.hex(F.col(name)) if encoding == "hex" else F.col(name).cast("string")
+
+    return df.select(*[convert(f.name).alias(f.name) if isinstance(f.dataType, T.BinaryType)
                        else F.col(f.name) for f in df.schema.fields])
 
 

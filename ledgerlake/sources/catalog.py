@@ -7,7 +7,7 @@ brings a handful of metadata rows to the driver; no data rows are involved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,3 +43,12 @@ def declared_database(catalog: DataFrame, database: str) -> dict[str, list[tuple
     for r in rows:
         tables.setdefault(r["table_name"], []).append((r["column_name"], r["data_type"]))
     return tables
+
+
+def catalog_scan(spark: SparkSession, table: str, path: str | None = None) -> DataFrame:
+    """Read a whole table by catalog name, or from ``path`` when the catalog lacks it."""
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
+    if path is None:
+        raise ValueError(f"table {table!r} is not in the catalog and no path was given")
+    return spark.read.parquet(path)

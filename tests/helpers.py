@@ -36,7 +36,7 @@ def _norm(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, decimal.Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral() or True else str(value)
+        return format(value.normalize(), "f")
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, int):

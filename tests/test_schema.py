@@ -92,3 +92,8 @@ def test_warehouse_types():
         "DECIMAL(38,8)", "TIMESTAMP", "DATE", "VARCHAR", "BYTEA", "VARCHAR"]
     assert warehouse_columns(schema)[0] == (1, "Flag", "BOOLEAN")
     assert create_table_ddl("fact", schema).startswith('CREATE TABLE IF NOT EXISTS "fact" ("Flag" BOOLEAN')
+
+
+def test_binary_as_hex(spark):
+    df = spark.createDataFrame([(bytearray(b"\xff\x00A"),), (None,)], "code binary")
+    assert [r["code"] for r in binary_to_string(df, encoding="hex").collect()] == ["FF0041", None]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import reference_sql, star
 from ledgerlake.plans import analytics
+from ledgerlake.tables import RawTables
 from tests.helpers import assert_same_rows, scale_dir
 
 STAR_QUERIES = {
@@ -115,3 +116,22 @@ def test_summary_skips_nothing_beyond_the_rules(spark):
     assert converted.count() == 10   # accounts and both rates found for all but ids 7 and 8
     assert eligible.count() == 8     # ids 5 and 6 fall after the cutoff
     assert eligible.where(F.col("amount_national").isNull()).count() == 1
+
+
+def test_dimension_as_sql_over_frames(spark):
+    from ledgerlake.operators.relational import sql_over_frames
+
+    raw = RawTables(spark, scale_dir("odd"))
+    query = """
+        SELECT 1 AS customer_type, c.company_id, c.company_version, c.branch_id, c.branch_version,
+               c.contract_number, c.contract_year, 0 AS offer_number, 0 AS territory_id,
+               c.start_date, c.end_date, CAST(IFNULL(p.partner_id, 0) AS BIGINT) AS partner_id
+        FROM {contracts} c LEFT JOIN {partners} p
+          ON c.company_id = p.company_id AND c.company_version = p.company_version
+         AND c.branch_id = p.branch_id AND c.branch_version = p.branch_version
+         AND c.contract_number = p.contract_number AND c.contract_year = p.contract_year
+        WHERE c.contract_year >= :first_year"""
+    by_sql = sql_over_frames(spark, query, {"contracts": raw.contracts, "partners": raw.partners},
+                             {"first_year": 0})
+    by_frames = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners).where("customer_type = 1")
+    assert by_sql.exceptAll(by_frames).isEmpty() and by_frames.exceptAll(by_sql).isEmpty()

@@ -56,3 +56,11 @@ def test_batch_loads_equal_one_by_one(spark, tmp_path):
     assert _rows(warehouse.read_fact(spark, "wh_at_once", columns)) == \
         _rows(warehouse.read_fact(spark, "wh_one_by_one", columns))
     facts.unpersist()
+
+
+def test_drift_stops_the_load(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a")], "id int, name string")
+    warehouse.load_dimension(df, "wh_drift", str(tmp_path / "d"))
+    with pytest.raises(warehouse.SchemaDriftError):
+        warehouse.load_dimension(spark.createDataFrame([(1, 2)], "id int, name int"), "wh_drift", str(tmp_path / "d"))
+    assert [tuple(r) for r in spark.table("wh_drift").collect()] == [(1, "a")]
