@@ -186,17 +186,21 @@ def latest_batch_per_month(batches: DataFrame, month_column: str, batch_column:
 
 def apply_batches_by_month(batches: DataFrame, path: str, month_column: str,
                            batch_column: str, ledger_path: str | None = None,
-                           drop_batch_column: bool = True) -> list:
+                           drop_batch_column: bool = True, reapply_from=None) -> list:
     """Apply ordered batches to a monthly table, each replacing the months it holds.
 
     ``batch_column`` orders the batches (for example the extraction day). The
     batches are applied as their net effect in one validated, dynamic
     partition overwrite, which yields the same table as applying them one by
-    one. When ``ledger_path`` is given, batch values at or before the last
-    applied one are skipped, so a rerun after a stop applies nothing twice;
-    the ledger is updated only after the write commits. ``drop_batch_column``
-    removes a column that only served to order the batches. Returns the
-    applied batch range as ``[first, last]``, empty when nothing was new.
+    one. When ``ledger_path`` is given, batches before the last applied one
+    are skipped and the last applied one is applied again with any newer
+    ones: re-applying the latest batch is idempotent, and it picks up rows of
+    that batch that arrived after it was first applied. The ledger is updated
+    only after the write commits. ``drop_batch_column`` removes a column that
+    only served to order the batches. ``reapply_from`` moves that point back
+    when rows of earlier batches arrived late: every batch from it on is
+    applied again from the rows given. Returns the applied batch range as
+    ``[first, last]``, empty when there was nothing to apply.
     """
     spark = batches.sparkSession
     fs = HadoopFs(spark)
@@ -205,7 +209,10 @@ def apply_batches_by_month(batches: DataFrame, path: str, month_column: str,
         done = fs.read_text(ledger_path)
         if done:
             batch_type = batches.schema[batch_column].dataType
-            pending = pending.where(F.col(batch_column) > F.lit(done).cast(batch_type))
+            floor = F.lit(done).cast(batch_type)
+            if reapply_from is not None:
+                floor = F.least(floor, F.lit(reapply_from).cast(batch_type))
+            pending = pending.where(F.col(batch_column) >= floor)
     bounds = validate_months(pending, month_column,
                              F.min(batch_column).alias("lo"), F.max(batch_column).alias("hi"))
     if bounds["hi"] is None:

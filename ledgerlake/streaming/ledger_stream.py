@@ -9,7 +9,10 @@ micro-batch is handled in ``foreachBatch``:
   and is never counted twice;
 * a delivery day is complete once a later day has arrived (deliveries stream
   in extraction order) or the input has ended; complete days are applied in
-  order, and a marker of the last applied day makes a restart skip them.
+  order, and a marker of the last applied day makes a restart skip them. If
+  rows of an already applied day arrive later (a day split across runs, or
+  files read out of order), every day from that one on is applied again from
+  the landing buffer, so no row is lost and none is applied twice.
 
 The stream's checkpoint records which files were consumed, so after a stop
 the query resumes without losing or re-reading input.
@@ -89,7 +92,7 @@ def _landed(spark: SparkSession, landing: str, schema: T.StructType) -> DataFram
 
 
 def _apply_complete_days(spark: SparkSession, folders: StreamFolders, schema: T.StructType,
-                         stage_path: str, through_end: bool) -> None:
+                         stage_path: str, through_end: bool, since=None) -> None:
     landed = _landed(spark, folders.landing, schema)
     if landed is None:
         return
@@ -98,7 +101,7 @@ def _apply_complete_days(spark: SparkSession, folders: StreamFolders, schema: T.
         return
     complete = landed if through_end else landed.where(F.col(DAY) < F.lit(newest))
     lake.apply_batches_by_month(complete.drop(MICRO_BATCH), stage_path, "process_month", DAY,
-                                ledger_path=folders.applied_marker)
+                                ledger_path=folders.applied_marker, reapply_from=since)
 
 
 def stage_stream_by_month(spark: SparkSession, source_path: str, schema: T.StructType,
@@ -113,8 +116,9 @@ def stage_stream_by_month(spark: SparkSession, source_path: str, schema: T.Struc
     folders = StreamFolders(work_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.min(utc_day("extracted_at")).alias("d")).first()["d"]
         land_micro_batch(batch, batch_id, folders.landing)
-        _apply_complete_days(spark, folders, schema, stage_path, through_end=False)
+        _apply_complete_days(spark, folders, schema, stage_path, through_end=False, since=earliest)
 
     query = (read_ledger_stream(spark, source_path, schema, max_files_per_trigger)
              .writeStream.foreachBatch(handle)

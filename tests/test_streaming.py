@@ -38,6 +38,30 @@ def test_stream_stage_from_delivery_files(spark, tmp_path):
     assert_same_rows(staged, reference_sql("stage_by_month_replace"), source)
 
 
+def test_stream_restart_with_a_day_split_across_runs(spark, tmp_path):
+    """The stream stops after part of a day's files; the restart brings the rest."""
+    source = scale_dir("sf0.001")
+    tx = RawTables(spark, source).transactions
+    days = [r[0] for r in tx.select(F.to_date("extracted_at").alias("d")).distinct().orderBy("d").collect()]
+    files = []
+    for i, day in enumerate(days):
+        for half, cond in enumerate((F.col("entry_id") % 2 == 0, F.col("entry_id") % 2 == 1)):
+            out = tmp_path / "parts" / f"{i:03d}-{half}"
+            tx.where((F.to_date("extracted_at") == day) & cond).coalesce(1).write.parquet(str(out))
+            files.append(next(out.glob("*.parquet")))
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    cut = len(files) // 2 + 1          # the first run ends inside a day
+    for j, part in enumerate(files[:cut]):
+        shutil.copy(part, incoming / f"delivery-{j:03d}.parquet")
+    work, stage = str(tmp_path / "work"), str(tmp_path / "stage")
+    stage_stream_by_month(spark, str(incoming), tx.schema, stage, work, max_files_per_trigger=3)
+    for j, part in enumerate(files[cut:], start=cut):
+        shutil.copy(part, incoming / f"delivery-{j:03d}.parquet")
+    staged = stage_stream_by_month(spark, str(incoming), tx.schema, stage, work, max_files_per_trigger=3)
+    assert_same_rows(staged, reference_sql("stage_by_month_replace"), source)
+
+
 def test_stream_landing_keeps_every_row_once(spark, tmp_path):
     source = scale_dir("sf0.001")
     tx = RawTables(spark, source).transactions
