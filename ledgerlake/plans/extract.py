@@ -25,8 +25,12 @@ from pyspark.sql import types as T
 
 from ledgerlake.fs import HadoopFs
 from ledgerlake.functions.periods import snapshot_labels
-from ledgerlake.functions.schema import conform_schema
+from ledgerlake.functions.schema import conform_schema, text_schema
+from ledgerlake.session import run_folder
 from ledgerlake.sinks.lake import refresh_table
+from ledgerlake.sources.catalog import declared_columns
+from ledgerlake.sources.files import read_files
+from ledgerlake.tables import CATALOG, CLAIM_PAYMENTS_RESULT, PRODUCTS, read_table, table_path
 
 SNAPSHOT_LABELS = ("year", "month", "day", "snapshot_id")
 
@@ -118,6 +122,13 @@ def read_legacy_snapshots(spark: SparkSession, path: str, schema: T.StructType)
         "year", "month", "day", F.lit("T"), F.regexp_replace("time", ":", "")))
 
 
+def ingest_files(spark: SparkSession, path: str, file_format: str, schema: T.StructType,
+                 raw_root: str, table: str, run_time: datetime,
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """Land raw files (CSV, JSON lines, Parquet) as the run's snapshot and the latest copy."""
+    return extract_to_raw(read_files(spark, path, file_format, schema, options), raw_root, table, run_time)
+
+
 # ---------------------------------------------------------------- result sets stored as files
 
 def read_result_as_text(spark: SparkSession, path: str) -> DataFrame:
@@ -126,8 +137,6 @@ def read_result_as_text(spark: SparkSession, path: str) -> DataFrame:
     Only the column names come from the file footer; every value is read as
     text, so an all-NULL column or a mistyped file never changes the types.
     """
-    from ledgerlake.functions.schema import text_schema
-
     columns = spark.read.parquet(path).columns
     return spark.read.schema(text_schema(columns)).parquet(path)
 
@@ -136,9 +145,6 @@ DEFAULT_RUN_TIMES = (datetime(2023, 1, 2, 6, 0, 0), datetime(2023, 1, 3, 6, 30,
 
 
 def _claims_inputs(spark: SparkSession, source_dir: str):
-    from ledgerlake.sources.catalog import declared_columns
-    from ledgerlake.tables import CATALOG, CLAIM_PAYMENTS_RESULT, read_table, table_path
-
     result = read_result_as_text(spark, table_path(source_dir, CLAIM_PAYMENTS_RESULT))
     declared = declared_columns(read_table(spark, source_dir, CATALOG), "raw", "latest_claim_payments")
     return result, declared
@@ -147,8 +153,6 @@ def _claims_inputs(spark: SparkSession, source_dir: str):
 def extract_claim_payments(spark: SparkSession, source_dir: str,
                            run_time: datetime = DEFAULT_RUN_TIMES[0]) -> DataFrame:
     """Extract job for the claim-payments result: type, archive, publish latest."""
-    from ledgerlake.session import run_folder
-
     result, declared = _claims_inputs(spark, source_dir)
     return extract_to_raw(result, f"{run_folder(spark, 'raw')}", "claim_payments", run_time, declared)
 
@@ -156,8 +160,6 @@ def extract_claim_payments(spark: SparkSession, source_dir: str,
 def extract_claim_payment_runs(spark: SparkSession, source_dir: str,
                                run_times: tuple[datetime, ...] = DEFAULT_RUN_TIMES) -> DataFrame:
     """Run the claim-payments extract once per run time; return the snapshot history."""
-    from ledgerlake.session import run_folder
-
     result, declared = _claims_inputs(spark, source_dir)
     root = run_folder(spark, "raw")
     latest = None
@@ -205,9 +207,6 @@ def read_legacy_calendar(spark: SparkSession, path: str, schema: T.StructType |
 
 def legacy_calendar_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the product table with legacy calendar rebasing and read it back."""
-    from ledgerlake.session import run_folder
-    from ledgerlake.tables import PRODUCTS, read_table
-
     products = read_table(spark, source_dir, PRODUCTS)
     path = f"{run_folder(spark, 'raw')}/product_info"
     write_legacy_calendar(products, path)

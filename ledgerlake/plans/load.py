@@ -15,8 +15,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.schema import binary_to_string, warehouse_columns, widen_smallint
+from ledgerlake.functions.schema import (
+    binary_to_string, rename_field, warehouse_columns, widen_smallint,
+)
 from ledgerlake.operators import star
+from ledgerlake.operators.quality import raise_on_failures
+from ledgerlake.operators.reports import warehouse_load_audit
+from ledgerlake.plans.analytics import build_fact_job, fact_frame
+from ledgerlake.plans.quality_jobs import validation_run
 from ledgerlake.plans.stage import DELIVERY_DAY, stage_deliveries, with_delivery_day
 from ledgerlake.session import run_folder
 from ledgerlake.sinks import lake, warehouse
@@ -66,8 +72,6 @@ def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension load of the contract dimension published by the fact job."""
-    from ledgerlake.plans.analytics import build_fact_job
-
     root = run_folder(spark, "warehouse")
     analytics = f"{root}/analytics"
     build_fact_job(spark, source_dir, analytics)
@@ -88,15 +92,11 @@ def products_with_text_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def renamed_product_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product table with ``product_year`` renamed ``product_annum``."""
-    from ledgerlake.functions.schema import rename_field
-
     return rename_field(RawTables(spark, source_dir).products, "product_year", "product_annum")
 
 
 def target_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse column types of the fact and of the loaded product dimension."""
-    from ledgerlake.plans.analytics import fact_frame
-
     fact_schema = fact_frame(spark, source_dir).schema
     product_schema = warehouse.prepare_dimension(RawTables(spark, source_dir).products).schema
     rows = [("fact", *col) for col in warehouse_columns(fact_schema)]
@@ -141,9 +141,6 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     Every step replaces its target, so running the sequence again leaves the
     same rows. Returns the warehouse fact.
     """
-    from ledgerlake.operators.quality import raise_on_failures
-    from ledgerlake.plans.quality_jobs import validation_run
-
     raw = RawTables(spark, source_dir)
     root = root or run_folder(spark, "warehouse-run")
     suffix = _suffix(root)
@@ -172,8 +169,6 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which extraction day's fact rows each month keeps, and which batches were replaced."""
-    from ledgerlake.operators.reports import warehouse_load_audit
-
     raw = RawTables(spark, source_dir)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     return warehouse_load_audit(batch_facts(raw.transactions, raw.accounts, raw.rates, dimension), DELIVERY_DAY)

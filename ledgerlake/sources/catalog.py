@@ -21,13 +21,6 @@ def declared_columns(catalog: DataFrame, database: str, table: str) -> list[tupl
     return [(r["column_name"], r["data_type"]) for r in rows]
 
 
-def declared_tables(catalog: DataFrame, database: str) -> list[str]:
-    """Names of the tables a catalog database declares."""
-    rows = (catalog.where(F.lower("database_name") == database.lower())
-            .select("table_name").distinct().orderBy("table_name").collect())
-    return [r["table_name"] for r in rows]
-
-
 def declared_schema(catalog: DataFrame, database: str, table: str) -> T.StructType:
     """The declared columns as a nullable ``StructType``."""
     return T.StructType([T.StructField(name, T._parse_datatype_string(type_name), True)

@@ -7,8 +7,6 @@ not parse stop the read (``FAILFAST``) instead of silently turning into NULLs.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,13 +27,3 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: T.Struc
         raise ValueError(f"unsupported file format {file_format!r}; use csv, json or parquet")
     opts = {**_DEFAULTS[fmt], **(options or {})}
     return spark.read.schema(schema).format(fmt).options(**opts).load(path)
-
-
-def ingest_files(spark: SparkSession, path: str, file_format: str, schema: T.StructType,
-                 raw_root: str, table: str, run_time: datetime,
-                 options: dict[str, str] | None = None) -> DataFrame:
-    """Land raw files into the raw layer as the run's snapshot and the latest copy."""
-    from ledgerlake.plans.extract import extract_to_raw
-
-    rows = read_files(spark, path, file_format, schema, options)
-    return extract_to_raw(rows, raw_root, table, run_time)
