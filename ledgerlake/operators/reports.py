@@ -237,18 +237,23 @@ def late_entry_report(transactions: DataFrame) -> DataFrame:
 
 
 def redelivery_differences(transactions: DataFrame) -> DataFrame:
-    """Entries whose earliest and latest deliveries differ in balance amount."""
+    """Entries whose earliest and latest deliveries differ in balance amount.
+
+    ``min_by``/``max_by`` over fixed-width values keep this a hash aggregate
+    with partial aggregation before the shuffle on ``entry_id``. Exact repeats
+    share their delivery time and values, so ties pick equal rows.
+    """
     per_entry = transactions.groupBy("entry_id").agg(
-        F.min(F.struct("extracted_at", "amount_balance", "process_month")).alias("first"),
-        F.max(F.struct("extracted_at", "amount_balance", "process_month")).alias("last"))
-    changed = (F.col("first.extracted_at") != F.col("last.extracted_at")) & ~F.col(
-        "first.amount_balance").eqNullSafe(F.col("last.amount_balance"))
+        F.min("extracted_at").alias("first_extracted_at"),
+        F.max("extracted_at").alias("last_extracted_at"),
+        F.min_by("amount_balance", "extracted_at").alias("first_balance"),
+        F.max_by("amount_balance", "extracted_at").alias("last_balance"),
+        F.min_by("process_month", "extracted_at").alias("process_month"))
+    changed = (F.col("first_extracted_at") != F.col("last_extracted_at")) & ~F.col(
+        "first_balance").eqNullSafe(F.col("last_balance"))
     return per_entry.where(changed).select(
-        "entry_id", F.col("first.process_month").alias("process_month"),
-        F.col("first.extracted_at").alias("first_extracted_at"),
-        F.col("last.extracted_at").alias("last_extracted_at"),
-        F.col("first.amount_balance").alias("first_balance"),
-        F.col("last.amount_balance").alias("last_balance"))
+        "entry_id", "process_month", "first_extracted_at", "last_extracted_at",
+        "first_balance", "last_balance")
 
 
 # ---------------------------------------------------------------- approximate monitoring
