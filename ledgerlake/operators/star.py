@@ -10,9 +10,10 @@ small reference tables and are broadcast after a row-count check, so the
 ledger is never shuffled for them. The summary aggregates on 26 columns that
 include the transaction id, so its groups are small and spread evenly even for
 a contract holding a large share of all entries. The fact's join with the
-contract dimension shuffles both sides on the contract key; adaptive execution
-broadcasts the dimension when it is small and splits skewed partitions of the
-summary side when one contract dominates.
+contract dimension shuffles both sides on the contract key; contracts with
+very many summary rows can be split off and joined against a broadcast of
+their own dimension rows (``hot_keys``), and adaptive execution broadcasts the
+dimension when it is small and splits any remaining skewed partitions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import prior_month_key
-from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, row_counts
 from ledgerlake.tables import CONTRACT_KEY
 
 
@@ -215,17 +216,53 @@ def transaction_summary(transactions: DataFrame, accounts: DataFrame, rates: Dat
                  F.sum("amount_national").alias("amount_national")))
 
 
-def fact_table(summary: DataFrame, dimension: DataFrame, batch_column: str | None = None) -> DataFrame:
+# A contract key with at least this many summary rows is joined on its own:
+# beyond it one key would make one oversized join task.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_contract_keys(rows: DataFrame, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Contract keys holding at least ``min_rows`` rows.
+
+    A partially aggregated count over the six key columns; at most
+    ``rows / min_rows`` keys can qualify, which bounds the result.
+    """
+    return (rows.groupBy(*CONTRACT_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= min_rows).select(*CONTRACT_KEY))
+
+
+def fact_table(summary: DataFrame, dimension: DataFrame, batch_column: str | None = None,
+               hot_keys: DataFrame | None = None) -> DataFrame:
     """The summary with contract type and dates from the dimension (left join).
 
     Each matching dimension row yields one fact row, so repeated contracts
     repeat amounts; unmatched rows get NULL type and dates. Customer type and
     partner stay those of the transaction.
+
+    With ``hot_keys`` (see :func:`hot_contract_keys`) the rows of those
+    contracts are joined separately against a broadcast of just their
+    dimension rows, so no single contract forms one oversized join task; the
+    other rows take the shuffle join. Both broadcasts are size-checked first
+    and fall back to a shuffle beyond the limit; with no hot contract the
+    plain join is used.
     """
     contracts = dimension.select(*CONTRACT_KEY, F.col("customer_type").alias("contract_type"),
                                  "start_date", "end_date")
     extra = (batch_column,) if batch_column else ()
-    return summary.join(contracts, list(CONTRACT_KEY), "left").select(*FACT_COLUMNS, *extra)
+    hot_contracts = None if hot_keys is None else contracts.join(hot_keys, list(CONTRACT_KEY), "left_semi")
+    sizes = [0, 0] if hot_keys is None else row_counts(hot_keys, hot_contracts)
+    if sizes[0] == 0:
+        joined = summary.join(contracts, list(CONTRACT_KEY), "left")
+    else:
+        hot = F.broadcast(hot_keys) if sizes[0] <= BROADCAST_ROW_LIMIT else hot_keys
+        if sizes[1] <= BROADCAST_ROW_LIMIT:
+            hot_contracts = F.broadcast(hot_contracts)
+        hot_rows = (summary.join(hot, list(CONTRACT_KEY), "left_semi")
+                    .join(hot_contracts, list(CONTRACT_KEY), "left"))
+        other_rows = (summary.join(hot, list(CONTRACT_KEY), "left_anti")
+                      .join(contracts, list(CONTRACT_KEY), "left"))
+        joined = hot_rows.unionByName(other_rows)
+    return joined.select(*FACT_COLUMNS, *extra)
 
 
 def build_fact(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,

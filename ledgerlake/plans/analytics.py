@@ -31,22 +31,39 @@ def fact_frame(spark: SparkSession, source_dir: str,
     return star.fact_table(_summary(raw, rules), _dimension(raw))
 
 
+def publish_fact(spark: SparkSession, summary: DataFrame, dimension: DataFrame, root: str,
+                 hot_key_rows: int = star.HOT_KEY_ROWS) -> DataFrame:
+    """Write the summary, then the fact joined from the stored summary and dimension.
+
+    Contracts with at least ``hot_key_rows`` summary rows, found by scanning
+    only the key columns of the stored summary, are joined on their own (see
+    :func:`ledgerlake.operators.star.fact_table`). Returns the stored fact.
+    """
+    summary_path = f"{root}/transaction_summary"
+    fact_path = f"{root}/fact_table"
+    refresh_table(summary, summary_path)
+    stored = spark.read.parquet(summary_path)
+    hot = star.hot_contract_keys(stored, hot_key_rows)
+    refresh_table(star.fact_table(stored, dimension, hot_keys=hot), fact_path)
+    return spark.read.parquet(fact_path)
+
+
 def build_fact_job(spark: SparkSession, source_dir: str, analytics_root: str | None = None,
-                   rules: star.FactRules = star.DEFAULT_RULES) -> DataFrame:
+                   rules: star.FactRules = star.DEFAULT_RULES,
+                   hot_key_rows: int = star.HOT_KEY_ROWS) -> DataFrame:
     """Build and publish the contract dimension and the fact; return the published fact.
 
-    The dimension is written first and the fact reads it back, so the fact's
-    plan starts from the stored dimension instead of recomputing its joins.
-    Both datasets replace earlier versions only after they are complete.
+    The dimension and the transaction summary are written first and read
+    back, so the fact's plan starts from stored tables (short lineage, no
+    recomputation after a lost executor). Every dataset replaces its earlier
+    version only after it is complete.
     """
     root = analytics_root or run_folder(spark, "analytics")
     raw = RawTables(spark, source_dir)
     dimension_path = f"{root}/contract_dimension"
-    fact_path = f"{root}/fact_table"
     refresh_table(_dimension(raw), dimension_path)
     dimension = spark.read.parquet(dimension_path)
-    refresh_table(star.fact_table(_summary(raw, rules), dimension), fact_path)
-    return spark.read.parquet(fact_path)
+    return publish_fact(spark, _summary(raw, rules), dimension, root, hot_key_rows)
 
 
 def transaction_summary_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerlake.functions.schema import (
 from ledgerlake.operators import star
 from ledgerlake.operators.quality import raise_on_failures
 from ledgerlake.operators.reports import warehouse_load_audit
-from ledgerlake.plans.analytics import build_fact_job, fact_frame
+from ledgerlake.plans.analytics import build_fact_job, fact_frame, publish_fact
 from ledgerlake.plans.quality_jobs import validation_run
 from ledgerlake.plans.stage import DELIVERY_DAY, stage_deliveries, with_delivery_day
 from ledgerlake.session import run_folder
@@ -152,9 +152,8 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     lake.refresh_table(dimension, f"{analytics}/contract_dimension")
     dimension = spark.read.parquet(f"{analytics}/contract_dimension")
-    fact = star.fact_table(star.transaction_summary(staged, raw.accounts, raw.rates), dimension)
-    lake.refresh_table(fact, f"{analytics}/fact_table")
-    fact = spark.read.parquet(f"{analytics}/fact_table")
+    fact = publish_fact(spark, star.transaction_summary(staged, raw.accounts, raw.rates),
+                        dimension, analytics)
 
     report = validation_run(spark, source_dir, transactions=staged, staged=staged,
                             report_path=f"{root}/quality/validation_report")

@@ -135,3 +135,14 @@ def test_dimension_as_sql_over_frames(spark):
                              {"first_year": 0})
     by_frames = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners).where("customer_type = 1")
     assert by_sql.exceptAll(by_frames).isEmpty() and by_frames.exceptAll(by_sql).isEmpty()
+
+
+def test_hot_contract_split_gives_the_same_fact(spark):
+    raw = RawTables(spark, scale_dir("odd"))
+    summary = star.transaction_summary(raw.transactions, raw.accounts, raw.rates)
+    dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
+    hot = star.hot_contract_keys(summary, min_rows=20)
+    assert hot.count() > 0
+    split = star.fact_table(summary, dimension, hot_keys=hot)
+    plain = star.fact_table(summary, dimension)
+    assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
