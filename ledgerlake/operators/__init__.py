@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL statement of ``<name>.sql`` in this package."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

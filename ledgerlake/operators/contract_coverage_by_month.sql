@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH conv AS (SELECT t.*, a.account_code, c.exchange_rate AS current_rate, p.exchange_rate AS prior_rate,
     CASE WHEN a.account_code IN (1706, 2125, 3410) THEN t.amount_balance * p.exchange_rate
          WHEN a.account_code IN (5201, 5207, 5209) THEN t.amount_balance

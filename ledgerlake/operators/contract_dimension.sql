@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH dim AS (SELECT 1 AS customer_type, c.company_id, c.company_version, c.branch_id, c.branch_version,
     c.contract_number, c.contract_year, 0 AS offer_number, 0 AS territory_id, c.start_date, c.end_date,
     CAST(COALESCE(p.partner_id, 0) AS BIGINT) AS partner_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a reference table (accounts, rates) that is broadcast
+# Largest row count of a lookup table (accounts, rates) that is broadcast
 # explicitly. Larger tables are left to the planner and adaptive execution,
 # which measure the real size at run time and fall back to a shuffle join.
 BROADCAST_ROW_LIMIT = 1_000_000

@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH d AS (
   SELECT process_month, entry_id, CAST(timezone('UTC', extracted_at) AS DATE) AS day FROM transaction_data
 ),

@@ -2,7 +2,7 @@
 
 Row-level checks are single aggregates (``count_if`` per rule or column), so
 a whole table is checked in one pass however many rules there are. Lookups
-against reference tables use their distinct keys, so a repeated reference row
+against lookup tables use their distinct keys, so a repeated lookup row
 never multiplies the ledger rows being counted.
 """
 

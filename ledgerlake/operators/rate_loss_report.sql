@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH t AS (
   SELECT t.process_month, t.balance_currency_id, t.amount_balance,
     EXISTS (SELECT 1 FROM exchange_rates r WHERE r.rate_month = t.process_month AND r.currency_id = t.balance_currency_id) AS has_current,

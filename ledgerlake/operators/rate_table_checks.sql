@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH pairs AS (
   SELECT currency_id, rate_month, COUNT(*) AS n, COUNT(*) FILTER (WHERE exchange_rate IS NULL) AS n_null,
     COUNT(*) FILTER (WHERE exchange_rate <= 0) AS n_non_positive

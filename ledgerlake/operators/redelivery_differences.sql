@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH d AS (SELECT DISTINCT entry_id, extracted_at, amount_balance, process_month FROM transaction_data),
 b AS (SELECT entry_id, MIN(extracted_at) AS first_at, MAX(extracted_at) AS last_at FROM d GROUP BY entry_id)
 SELECT b.entry_id, f.process_month, b.first_at AS first_extracted_at, b.last_at AS last_extracted_at,

@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 SELECT entry_id, extracted_at, transaction_nature, CASE WHEN transaction_nature IN ('IN', 'EX', 'OT') THEN company_id ELSE original_company_id END AS company_id,
   CASE WHEN transaction_nature IN ('IN', 'EX', 'OT') THEN company_version ELSE original_company_version END AS company_version,
   CASE WHEN transaction_nature IN ('IN', 'EX', 'OT') THEN branch_id ELSE original_branch_id END AS branch_id,

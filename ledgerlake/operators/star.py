@@ -6,7 +6,7 @@ returns a lazy DataFrame, so the dimension, summary and fact compose into one
 plan that Catalyst prunes and pushes down as a whole.
 
 Plan shape at scale: the chart of accounts and the monthly rates are fixed,
-small reference tables and are broadcast after a row-count check, so the
+small lookup tables and are broadcast after a row-count check, so the
 ledger is never shuffled for them. The summary aggregates on 26 columns that
 include the transaction id, so its groups are small and spread evenly even for
 a contract holding a large share of all entries. The fact's join with the
@@ -151,7 +151,7 @@ def attach_rates(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
                  rules: FactRules = DEFAULT_RULES) -> DataFrame:
     """Inner-join allowed accounts, the current and the prior month's rate.
 
-    Each matching reference row multiplies the entry; an entry lacking either
+    Each matching lookup row multiplies the entry; an entry lacking either
     rate is dropped even when its account needs none. Adds ``account_code``,
     ``current_rate``, ``prior_rate`` and ``amount_national``.
     """

@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 SELECT 'Claim_Number' AS column_name, 'bigint' AS declared_type, COUNT(Claim_Number) AS non_null, COUNT(*) FILTER (WHERE Claim_Number IS NOT NULL AND (CASE WHEN regexp_full_match(regexp_replace(Claim_Number, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(Claim_Number, '^\s+|\s+$', '', 'g') AS BIGINT) END) IS NULL) AS failures FROM proc_claim_payments
 UNION ALL
 SELECT 'Policy_Number' AS column_name, 'bigint' AS declared_type, COUNT(Policy_Number) AS non_null, COUNT(*) FILTER (WHERE Policy_Number IS NOT NULL AND (CASE WHEN regexp_full_match(regexp_replace(Policy_Number, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN TRY_CAST(regexp_replace(Policy_Number, '^\s+|\s+$', '', 'g') AS BIGINT) END) IS NULL) AS failures FROM proc_claim_payments

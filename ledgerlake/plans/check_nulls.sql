@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 SELECT 'entry_id' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE entry_id IS NULL) AS nulls, CAST(COUNT(*) FILTER (WHERE entry_id IS NULL) AS DOUBLE) / COUNT(*) AS null_share, CAST(1.0 AS DOUBLE) AS max_share, CAST(COUNT(*) FILTER (WHERE entry_id IS NULL) AS DOUBLE) / COUNT(*) <= 1.0 AS passed FROM transaction_data
 UNION ALL
 SELECT 'transaction_id' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE transaction_id IS NULL) AS nulls, CAST(COUNT(*) FILTER (WHERE transaction_id IS NULL) AS DOUBLE) / COUNT(*) AS null_share, CAST(1.0 AS DOUBLE) AS max_share, CAST(COUNT(*) FILTER (WHERE transaction_id IS NULL) AS DOUBLE) / COUNT(*) <= 1.0 AS passed FROM transaction_data

@@ -1,4 +1,4 @@
--- Reference statement in DuckDB SQL; the tables are views named after the raw tables.
+-- DuckDB statement of what the job of this name returns; the raw tables are views under their own names.
 WITH f AS (
   SELECT t.entry_id, t.extracted_at,
     EXISTS (SELECT 1 FROM account_info a WHERE a.account_id = t.account_id AND a.account_version = t.account_version) AS known_account,

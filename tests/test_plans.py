@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlake.plans import extract, load, quality_jobs, reference_sql, stage
+from ledgerlake.plans import extract, load, quality_jobs, expected_sql, stage
 from tests.helpers import assert_same_rows, scale_dir
 
 JOBS = {
@@ -30,9 +30,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_expected_sql(spark, name):
     source = scale_dir("sf0.001")
-    assert_same_rows(JOBS[name](spark, source), reference_sql(name), source)
+    assert_same_rows(JOBS[name](spark, source), expected_sql(name), source)
 
 
 def test_warehouse_run_twice_gives_same_rows(spark, tmp_path):

@@ -49,6 +49,8 @@ def test_gate_splits_every_row_once(spark, tmp_path):
 
 
 def test_rules_count_each_row_once(spark):
+    # Made-up ledger rows for this test: a lower-case nature, an unknown account, a month
+    # without rates, a NULL currency and a NULL amount.
     rows = [(1, "IN", 1, 1, 202201, 1, 1, 1), (2, "in", 1, 1, 202201, 1, None, 1),
             (3, None, 9, 9, 202201, 1, 1, 1), (4, "RE", 1, 1, 201801, 1, 1, 1), (5, "CA", 1, 1, 202201, None, 1, 1)]
     tx = spark.createDataFrame(rows, "entry_id int, transaction_nature string, account_id int, account_version int, "

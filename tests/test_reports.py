@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import reference_sql
+from ledgerlake.operators import expected_sql
 from ledgerlake.operators.reports import approx_balance_quantiles, approx_contracts_by_month
 from ledgerlake.plans import analytics
 from ledgerlake.tables import RawTables
@@ -30,9 +30,9 @@ REPORTS = {
 
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, name):
+def test_report_matches_expected_sql(spark, name):
     source = scale_dir("odd")
-    assert_same_rows(REPORTS[name](spark, source), reference_sql(name), source)
+    assert_same_rows(REPORTS[name](spark, source), expected_sql(name), source)
 
 
 def _resolved(df):

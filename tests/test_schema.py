@@ -18,6 +18,7 @@ DECLARED = [("qty", "int"), ("amount", "decimal(18,2)"), ("paid_on", "date"),
 
 @pytest.fixture()
 def text_rows(spark):
+    # Made-up procedure output for this test, with deliberately malformed values.
     rows = [
         (" 7 ", "1234.50", "2021-02-28", "TRUE", "+12", " keep ", "x1"),
         ("x", "1,234.50", "28/02/2021", "Y", "99999999999999999999", "a", "x2"),

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import reference_sql, star
+from ledgerlake.operators import expected_sql, star
 from ledgerlake.plans import analytics
 from ledgerlake.tables import RawTables
 from tests.helpers import assert_same_rows, scale_dir
@@ -24,16 +24,16 @@ STAR_QUERIES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STAR_QUERIES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     source = scale_dir(folder)
-    assert_same_rows(STAR_QUERIES[name](spark, source), reference_sql(name), source)
+    assert_same_rows(STAR_QUERIES[name](spark, source), expected_sql(name), source)
 
 
 KEY = ["company_id", "company_version", "branch_id", "branch_version", "contract_number", "contract_year"]
 
 
 def _ledger(spark):
-    """A hand-made ledger: contract A is regular, B regular and special, C neither."""
+    """A ledger made up for this test: contract A is regular, B regular and special, C neither."""
     keys = {"A": (1, 1, 1, 1, 100, 2020), "B": (1, 1, 1, 1, 200, 2020), "C": (1, 1, 1, 1, 300, 2020)}
     rows = [
         # id, account, month, type, nature, key, original, balance

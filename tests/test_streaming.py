@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import reference_sql
+from ledgerlake.plans import expected_sql
 from ledgerlake.streaming.ledger_stream import land_stream_snapshots, stage_stream_by_month
 from ledgerlake.tables import RawTables, table_path
 from tests.helpers import assert_same_rows, normalized, scale_dir
@@ -16,9 +16,9 @@ def test_stream_stage_matches_batch_stage_and_restarts(spark, tmp_path):
     work = str(tmp_path / "work")
     stage = str(tmp_path / "stage")
     staged = stage_stream_by_month(spark, table_path(source, "transaction_data"), schema, stage, work)
-    assert_same_rows(staged, reference_sql("stage_by_month_replace"), source)
+    assert_same_rows(staged, expected_sql("stage_by_month_replace"), source)
     again = stage_stream_by_month(spark, table_path(source, "transaction_data"), schema, stage, work)
-    assert_same_rows(again, reference_sql("stage_by_month_replace"), source)
+    assert_same_rows(again, expected_sql("stage_by_month_replace"), source)
 
 
 def test_stream_stage_from_delivery_files(spark, tmp_path):
@@ -35,7 +35,7 @@ def test_stream_stage_from_delivery_files(spark, tmp_path):
         shutil.copy(part, incoming / f"delivery-{i:03d}.parquet")
     staged = stage_stream_by_month(spark, str(incoming), tx.schema, str(tmp_path / "stage"),
                                    str(tmp_path / "work"), max_files_per_trigger=2)
-    assert_same_rows(staged, reference_sql("stage_by_month_replace"), source)
+    assert_same_rows(staged, expected_sql("stage_by_month_replace"), source)
 
 
 def test_stream_restart_with_a_day_split_across_runs(spark, tmp_path):
@@ -59,7 +59,7 @@ def test_stream_restart_with_a_day_split_across_runs(spark, tmp_path):
     for j, part in enumerate(files[cut:], start=cut):
         shutil.copy(part, incoming / f"delivery-{j:03d}.parquet")
     staged = stage_stream_by_month(spark, str(incoming), tx.schema, stage, work, max_files_per_trigger=3)
-    assert_same_rows(staged, reference_sql("stage_by_month_replace"), source)
+    assert_same_rows(staged, expected_sql("stage_by_month_replace"), source)
 
 
 def test_stream_landing_keeps_every_row_once(spark, tmp_path):
