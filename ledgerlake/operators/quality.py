@@ -248,10 +248,37 @@ def validation_report(schema_report: DataFrame, row_counts: DataFrame, nulls: Da
     return out
 
 
-def raise_on_failures(report: DataFrame, blocking: Sequence[str] = ("schema", "row_count", "nulls", "rule")) -> None:
-    """Raise a :class:`QualityError` naming failed checks of the blocking kinds."""
-    failed = (report.where(~F.col("passed") & F.col("check").isin(*blocking))
-              .select("check", "subject").limit(50).collect())
-    if failed:
-        listed = ", ".join(f"{r['check']}:{r['subject']}" for r in failed)
-        raise QualityError(f"blocking quality checks failed: {listed}")
+class RowCountError(QualityError):
+    """A table's row count is outside its bounds."""
+
+
+class NullCheckError(QualityError):
+    """A column holds a larger share of NULLs than allowed."""
+
+
+class RuleViolationError(QualityError):
+    """Rows violate a business rule."""
+
+
+class QualityErrors(ExceptionGroup):
+    """All failed blocking checks of one report, one typed error each."""
+
+
+_ERROR_OF_CHECK = {"schema": SchemaError, "row_count": RowCountError, "nulls": NullCheckError,
+                   "rule": RuleViolationError}
+
+
+def raise_on_failures(report: DataFrame, blocking: Sequence[str] = ("schema", "row_count", "nulls", "rule"),
+                      max_listed: int = 1000) -> None:
+    """Raise :class:`QualityErrors` with one typed error per failed blocking check.
+
+    The failed rows of the (small) report are read once; at most
+    ``max_listed`` errors are attached, and the message gives the total.
+    """
+    failed = report.where(~F.col("passed") & F.col("check").isin(*blocking))
+    rows = failed.select("check", "subject", "measured").limit(max_listed).collect()
+    if rows:
+        total = failed.count() if len(rows) == max_listed else len(rows)
+        errors = [_ERROR_OF_CHECK.get(r["check"], QualityError)(
+            f"{r['check']} check failed for {r['subject']} (measured {r['measured']})") for r in rows]
+        raise QualityErrors(f"{total} blocking quality checks failed", errors)

@@ -61,3 +61,14 @@ def test_rules_count_each_row_once(spark):
     report = {r["rule"]: (r["violations"], r["rows"]) for r in
               quality.check_rules(quality.with_rule_results(tx, accounts, rates)).collect()}
     assert report == {"known_account": (1, 5), "both_rates": (2, 5), "known_nature": (2, 5), "has_amounts": (1, 5)}
+
+
+def test_blocking_checks_raise_one_typed_error_each(spark):
+    report = spark.createDataFrame(
+        [("schema", "t.c", None, False), ("rule", "known_account", 3, False), ("nulls", "t.x", 0, True)],
+        "check string, subject string, measured bigint, passed boolean")
+    with pytest.raises(quality.QualityErrors) as group:
+        quality.raise_on_failures(report)
+    kinds = sorted(type(e).__name__ for e in group.value.exceptions)
+    assert kinds == ["RuleViolationError", "SchemaError"]
+    quality.raise_on_failures(report, blocking=("nulls",))
