@@ -101,3 +101,16 @@ def test_legacy_layout_reads_labels_as_text(spark, tmp_path):
     assert {(r["month"], r["time"], r["snapshot_id"]) for r in rows} == {
         ("03", "07:05:09", "20220314T070509"), ("03", "18:40:00", "20220315T184000")}
     assert len(rows) == 4
+
+
+def test_legacy_layout_with_literal_colons(spark, tmp_path):
+    import os
+    import shutil
+
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    df.write.parquet(str(tmp_path / "written"))
+    target = tmp_path / "old" / "year=2022" / "month=03" / "day=14" / "time=07:05:09"
+    os.makedirs(target.parent)
+    shutil.move(str(tmp_path / "written"), str(target))
+    rows = read_legacy_snapshots(spark, str(tmp_path / "old"), df.schema).collect()
+    assert [(r["time"], r["snapshot_id"]) for r in rows] == [("07:05:09", "20220314T070509")]
