@@ -42,14 +42,19 @@ def batch_facts(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
     return star.fact_table(summary, dimension, batch_column=DELIVERY_DAY)
 
 
-def load_fact_batches(facts: DataFrame, table: str, location: str) -> DataFrame:
+def load_fact_batches(facts: DataFrame, table: str, location: str, scratch: str) -> DataFrame:
     """Load day-tagged batch facts in day order, each replacing the months it holds.
 
     Months whose batch rows were all filtered out are in no batch fact and
-    are therefore not replaced.
+    are therefore not replaced. The net rows are first written to
+    ``scratch`` (a folder of this run), so the month validation reads one
+    stored column and the load starts from a stored table instead of
+    computing the fact twice.
     """
+    spark = facts.sparkSession
     net = lake.latest_batch_per_month(facts, "process_month", DELIVERY_DAY).drop(DELIVERY_DAY)
-    return warehouse.load_fact_by_month(net, table, location, "process_month")
+    lake.refresh_table(net, scratch)
+    return warehouse.load_fact_by_month(spark.read.parquet(scratch), table, location, "process_month")
 
 
 def load_fact_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +64,7 @@ def load_fact_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     facts = batch_facts(raw.transactions, raw.accounts, raw.rates, dimension)
     table = f"wh_fact_{_suffix(root)}"
-    load_fact_batches(facts, table, f"{root}/fact")
+    load_fact_batches(facts, table, f"{root}/fact", f"{root}/batch_fact")
     return warehouse.read_fact(spark, table, list(star.FACT_COLUMNS))
 
 
@@ -114,7 +119,7 @@ def product_month_view(spark: SparkSession, source_dir: str,
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     fact_table = f"wh_fact_{suffix}"
     load_fact_batches(batch_facts(raw.transactions, raw.accounts, raw.rates, dimension),
-                      fact_table, f"{root}/fact")
+                      fact_table, f"{root}/fact", f"{root}/batch_fact")
     product_table = f"wh_dim_product_{suffix}"
     warehouse.load_dimension(raw.products, product_table, f"{root}/dim_product")
     fact = spark.table(fact_table)

@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.schema import warehouse_columns
@@ -128,12 +129,14 @@ def load_dimension_jdbc(df: DataFrame, target: JdbcTarget, table: str) -> DataFr
 def load_fact_jdbc(df: DataFrame, target: JdbcTarget, table: str, month_column: str) -> DataFrame:
     """Replace the months present in ``df`` in the fact table, in one transaction.
 
-    Months are validated first; an empty batch changes nothing.
+    Months are validated first, in the same pass that counts the rows; an
+    empty batch changes nothing. ``df`` is read twice (validation, staging
+    write), so pass a stored table rather than an expensive plan.
     """
     rows = prepare_fact(df)
-    validate_months(rows, month_column)
+    counted = validate_months(rows, month_column, F.count(F.lit(1)).alias("rows"))
     target.ensure_table(table, rows.schema)
-    if rows.isEmpty():
+    if counted["rows"] == 0:
         return target.read(table)
     staging = target._stage(rows)
     month = _quote(month_column)

@@ -51,7 +51,7 @@ def test_batch_loads_equal_one_by_one(spark, tmp_path):
     for day in days:
         warehouse.load_fact_by_month(facts.where(F.col("_delivery_day") == day).drop("_delivery_day"),
                                      "wh_one_by_one", str(tmp_path / "one"), "process_month")
-    load_fact_batches(facts, "wh_at_once", str(tmp_path / "net"))
+    load_fact_batches(facts, "wh_at_once", str(tmp_path / "net"), str(tmp_path / "net_rows"))
     columns = list(star.FACT_COLUMNS)
     assert _rows(warehouse.read_fact(spark, "wh_at_once", columns)) == \
         _rows(warehouse.read_fact(spark, "wh_one_by_one", columns))
