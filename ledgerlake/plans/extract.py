@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ledgerlake.fs import HadoopFs
 from ledgerlake.functions.periods import snapshot_labels
 from ledgerlake.functions.schema import conform_schema, text_schema
-from ledgerlake.session import run_folder
+from ledgerlake.session import run_folder, shared_root
 from ledgerlake.sinks.lake import refresh_table
 from ledgerlake.sources.catalog import declared_columns
 from ledgerlake.sources.files import read_files
@@ -90,11 +90,17 @@ def extract_to_raw(result: DataFrame, raw_root: str, table: str, run_time: datet
 
     ``declared`` is the catalog's ``(name, type)`` list (names match without
     regard to case); without it the columns keep their types. ``strict``
-    raises before anything is written when a value does not convert.
+    raises before anything is written when a value does not convert; the
+    result is then checkpointed first, so the source is read only once.
     Returns the published latest table, read back.
     """
     spark = result.sparkSession
     layout = RawLayout(raw_root, table)
+    if strict and declared:
+        # Strict typing reads the result twice (check, then write); a reliable
+        # checkpoint in the shared folder keeps the source from being called twice.
+        shared_root(spark)
+        result = result.checkpoint(eager=True)
     typed = conform_schema(result, declared, strict=strict) if declared else result
     labels = write_snapshot(typed, layout, run_time)
     partition = layout.snapshot_partition(labels)

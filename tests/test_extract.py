@@ -114,3 +114,16 @@ def test_legacy_layout_with_literal_colons(spark, tmp_path):
     shutil.move(str(tmp_path / "written"), str(target))
     rows = read_legacy_snapshots(spark, str(tmp_path / "old"), df.schema).collect()
     assert [(r["time"], r["snapshot_id"]) for r in rows] == [("07:05:09", "20220314T070509")]
+
+
+def test_strict_extract_of_clean_rows(spark, tmp_path):
+    # Made-up procedure rows for this test that all convert.
+    rows = [("5000000000000001", "202201", "2022-01-03", "10.50", " 2 ", "true", "PAID")]
+    result = spark.createDataFrame(rows, "Claim_Number string, Process_Month string, Payment_Date string, "
+                                         "Paid_Amount string, Qty string, Is_Capital string, Payment_Status string")
+    declared = [("claim_number", "bigint"), ("process_month", "int"), ("payment_date", "date"),
+                ("paid_amount", "decimal(18,2)"), ("qty", "int"), ("is_capital", "boolean"),
+                ("payment_status", "string")]
+    latest = extract_to_raw(result, str(tmp_path), "claims", T1, declared, strict=True)
+    assert [tuple(r) for r in latest.collect()] == [
+        (5000000000000001, 202201, dt.date(2022, 1, 3), __import__("decimal").Decimal("10.50"), 2, True, "PAID")]
