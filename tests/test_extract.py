@@ -1,6 +1,7 @@
 """Extract to the raw layer: snapshots, latest, restarts, empty results, old layouts."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -126,4 +127,4 @@ def test_strict_extract_of_clean_rows(spark, tmp_path):
                 ("payment_status", "string")]
     latest = extract_to_raw(result, str(tmp_path), "claims", T1, declared, strict=True)
     assert [tuple(r) for r in latest.collect()] == [
-        (5000000000000001, 202201, dt.date(2022, 1, 3), __import__("decimal").Decimal("10.50"), 2, True, "PAID")]
+        (5000000000000001, 202201, dt.date(2022, 1, 3), Decimal("10.50"), 2, True, "PAID")]
