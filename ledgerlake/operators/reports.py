@@ -42,6 +42,11 @@ def month_partition_labels(transactions: DataFrame, month_column: str = "process
                     month_number_label(month_column).alias("month")))
 
 
+def months_in_batch(batch: DataFrame, month_column: str = "process_month") -> DataFrame:
+    """The distinct months a batch contains, kept as a DataFrame (one row per month)."""
+    return batch.select(month_column).distinct()
+
+
 def batch_month_scope(transactions: DataFrame) -> DataFrame:
     """Months each extraction day's batch contains, with the batch's rows per month."""
     return (transactions.groupBy(utc_day("extracted_at").alias("batch_date"), "process_month")
