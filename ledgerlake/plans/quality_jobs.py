@@ -57,6 +57,17 @@ def claims_paid_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.count_if(F.col("Paid_Amount").isNull()).alias("unreadable_amounts")))
 
 
+def claims_by_status_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed claim payments per month and payment status (trimmed, upper case)."""
+    typed = typed_claim_payments(RawTables(spark, source_dir))
+    status = F.upper(F.trim(F.col("Payment_Status")))
+    return (typed.groupBy("Process_Month", status.alias("payment_status"))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count_distinct("Claim_Number").alias("claims"),
+                 F.sum("Paid_Amount").alias("paid_total"),
+                 F.count_if(F.col("Paid_Amount").isNull()).alias("unreadable_amounts")))
+
+
 def _schema_subjects(raw: RawTables) -> tuple[dict, dict]:
     declared = declared_database(raw.catalog, RAW_DATABASE)
     subjects = {}

@@ -26,6 +26,7 @@ JOBS = {
     "check_row_count": quality_jobs.row_count_report,
     "quality_gate_transactions": quality_jobs.gate_transactions,
     "warehouse_load_audit": load.load_audit,
+    "claims_by_status_month": quality_jobs.claims_by_status_month,
 }
 
 
