@@ -93,3 +93,21 @@ def test_register_table_discovers_partitions(spark, months, tmp_path):
                                 lake.PARTITION_COLUMNS)
     counts = {(r["year"], r["month"]): r["count"] for r in table.groupBy("year", "month").count().collect()}
     assert counts == {("2022", "01"): 1, ("2022", "02"): 2}
+
+
+def test_catalog_scan_prefers_the_catalog(spark, months, tmp_path):
+    from ledgerlake.sources.catalog import catalog_scan
+
+    path = str(tmp_path / "plain")
+    months.write.parquet(path)
+    assert catalog_scan(spark, "not_registered_anywhere", path).count() == 3
+    months.createOrReplaceTempView("registered_view")
+    assert catalog_scan(spark, "registered_view").count() == 3
+    with pytest.raises(ValueError):
+        catalog_scan(spark, "not_registered_anywhere")
+
+
+def test_months_in_batch(spark, months):
+    from ledgerlake.operators.reports import months_in_batch
+
+    assert sorted(r["m"] for r in months_in_batch(months, "m").collect()) == [202201, 202202]
