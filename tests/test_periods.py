@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import (
     is_valid_month, month_number_label, month_year_label, prior_month_key, snapshot_labels, utc_day,
