@@ -34,12 +34,34 @@ def _suffix(root: str) -> str:
     return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
 
 
+def batch_summaries(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
+                    rules: star.FactRules = star.DEFAULT_RULES) -> DataFrame:
+    """The transaction summary of every extraction-day batch, tagged with the batch day."""
+    return star.transaction_summary(with_delivery_day(transactions), accounts, rates, rules,
+                                    batch_column=DELIVERY_DAY)
+
+
 def batch_facts(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
                 dimension: DataFrame, rules: star.FactRules = star.DEFAULT_RULES) -> DataFrame:
-    """The fact of every extraction-day batch, tagged with the batch day."""
-    tagged = with_delivery_day(transactions)
-    summary = star.transaction_summary(tagged, accounts, rates, rules, batch_column=DELIVERY_DAY)
-    return star.fact_table(summary, dimension, batch_column=DELIVERY_DAY)
+    """The fact of every extraction-day batch, tagged with the batch day (one lazy plan)."""
+    return star.fact_table(batch_summaries(transactions, accounts, rates, rules), dimension,
+                           batch_column=DELIVERY_DAY)
+
+
+def stored_batch_facts(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
+                       dimension: DataFrame, scratch: str,
+                       hot_key_rows: int = star.HOT_KEY_ROWS) -> DataFrame:
+    """Batch facts built from a stored batch summary, with hot contracts joined on their own.
+
+    The summary is written under ``scratch`` (a folder of this run) and read
+    back; contracts with at least ``hot_key_rows`` rows are found from its key
+    columns and joined against a broadcast of their own dimension rows.
+    """
+    spark = transactions.sparkSession
+    lake.refresh_table(batch_summaries(transactions, accounts, rates), f"{scratch}/batch_summary")
+    summary = spark.read.parquet(f"{scratch}/batch_summary")
+    hot = star.hot_contract_keys(summary, hot_key_rows)
+    return star.fact_table(summary, dimension, batch_column=DELIVERY_DAY, hot_keys=hot)
 
 
 def load_fact_batches(facts: DataFrame, table: str, location: str, scratch: str) -> DataFrame:
@@ -62,7 +84,7 @@ def load_fact_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     root = run_folder(spark, "warehouse")
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
-    facts = batch_facts(raw.transactions, raw.accounts, raw.rates, dimension)
+    facts = stored_batch_facts(raw.transactions, raw.accounts, raw.rates, dimension, f"{root}/scratch")
     table = f"wh_fact_{_suffix(root)}"
     load_fact_batches(facts, table, f"{root}/fact", f"{root}/batch_fact")
     return warehouse.read_fact(spark, table, list(star.FACT_COLUMNS))
@@ -118,7 +140,8 @@ def product_month_view(spark: SparkSession, source_dir: str,
     suffix = _suffix(root)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     fact_table = f"wh_fact_{suffix}"
-    load_fact_batches(batch_facts(raw.transactions, raw.accounts, raw.rates, dimension),
+    load_fact_batches(stored_batch_facts(raw.transactions, raw.accounts, raw.rates, dimension,
+                                         f"{root}/scratch"),
                       fact_table, f"{root}/fact", f"{root}/batch_fact")
     product_table = f"wh_dim_product_{suffix}"
     warehouse.load_dimension(raw.products, product_table, f"{root}/dim_product")

@@ -64,3 +64,14 @@ def test_drift_stops_the_load(spark, tmp_path):
     with pytest.raises(warehouse.SchemaDriftError):
         warehouse.load_dimension(spark.createDataFrame([(1, 2)], "id int, name int"), "wh_drift", str(tmp_path / "d"))
     assert [tuple(r) for r in spark.table("wh_drift").collect()] == [(1, "a")]
+
+
+def test_stored_batch_facts_with_hot_contracts(spark, tmp_path):
+    from ledgerlake.plans.load import stored_batch_facts
+
+    raw = RawTables(spark, scale_dir("odd"))
+    dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
+    lazy = batch_facts(raw.transactions, raw.accounts, raw.rates, dimension)
+    stored = stored_batch_facts(raw.transactions, raw.accounts, raw.rates, dimension,
+                                str(tmp_path / "scratch"), hot_key_rows=20)
+    assert _rows(stored) == _rows(lazy)
