@@ -193,6 +193,7 @@ def quality_gate(flagged: DataFrame, output_root: str, max_rejected_share: float
     :class:`ValidationError` is raised and neither table is published.
     Otherwise the two partitions are moved to ``<output_root>/validated`` and
     ``<output_root>/rejected``. Rejected rows carry ``failed_rules``.
+    Returns the row and rejected-row counts and the two table paths.
     """
     spark = flagged.sparkSession
     fs = HadoopFs(spark)
@@ -218,7 +219,7 @@ def quality_gate(flagged: DataFrame, output_root: str, max_rejected_share: float
             fs.rename(source, target)
         published[name] = target
     fs.delete_own(staging)
-    return {"rows": rows, "rejected": rejected, **published}
+    return {"rows": rows, "rejected_rows": rejected, **published}
 
 
 # ---------------------------------------------------------------- report

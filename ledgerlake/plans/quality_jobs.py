@@ -136,6 +136,9 @@ def gate_transactions(spark: SparkSession, source_dir: str, max_rejected_share:
         if HadoopFs(spark).exists(result[name]):
             verdicts.append(spark.read.parquet(result[name])
                             .select("entry_id", "extracted_at", "failed_rules", F.lit(valid).alias("valid")))
+    if not verdicts:
+        return spark.createDataFrame(
+            [], "entry_id bigint, extracted_at timestamp, failed_rules array<string>, valid boolean")
     out = verdicts[0]
     for v in verdicts[1:]:
         out = out.unionByName(v)

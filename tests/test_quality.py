@@ -72,3 +72,11 @@ def test_blocking_checks_raise_one_typed_error_each(spark):
     kinds = sorted(type(e).__name__ for e in group.value.exceptions)
     assert kinds == ["RuleViolationError", "SchemaError"]
     quality.raise_on_failures(report, blocking=("nulls",))
+
+
+def test_gate_on_an_empty_ledger(spark, tmp_path):
+    raw = RawTables(spark, scale_dir("sf0.001"))
+    empty = raw.transactions.where("false")
+    flagged = quality.with_rule_results(empty, raw.accounts, raw.rates)
+    result = quality.quality_gate(flagged, str(tmp_path / "gate"))
+    assert result["rows"] == 0 and result["rejected_rows"] == 0
