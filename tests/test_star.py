@@ -146,3 +146,15 @@ def test_hot_contract_split_gives_the_same_fact(spark):
     split = star.fact_table(summary, dimension, hot_keys=hot)
     plain = star.fact_table(summary, dimension)
     assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+
+
+def test_summary_plan_pushes_filters_and_prunes_columns(spark):
+    raw = RawTables(spark, scale_dir("sf0.001"))
+    summary = star.transaction_summary(raw.transactions, raw.accounts, raw.rates)
+    plan = summary._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PushedFilters: [In(account_code" in plan
+    ledger_scan = [line for line in plan.splitlines()
+                   if line.startswith("ReadSchema:") and "transaction_id" in line]
+    assert ledger_scan and "extracted_at" not in ledger_scan[0] and "entry_id" not in ledger_scan[0]
+    assert plan.count("BroadcastHashJoin") == 3
