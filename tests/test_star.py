@@ -157,4 +157,4 @@ def test_summary_plan_pushes_filters_and_prunes_columns(spark):
     ledger_scan = [line for line in plan.splitlines()
                    if line.startswith("ReadSchema:") and "transaction_id" in line]
     assert ledger_scan and "extracted_at" not in ledger_scan[0] and "entry_id" not in ledger_scan[0]
-    assert plan.count("BroadcastHashJoin") == 3
+    assert summary._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 3
