@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, packing, simhash, source_mixing, toxicity
+from ledgerlake.llm import exact_dedup, licence_scan, packing, secret_scan, simhash, source_mixing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence names and passages, and how sure it carries a licence."""
+    found = licence_scan.find_licences(_table(spark, folder, "documents"))
+    labels = lambda *parts: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.col(f"{part}.label") for part in parts)))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min("names.first_word").alias("first_word"),
+        F.array_max("names.first_word").alias("last_word"), labels("names").alias("base_labels"), labels("names", "spans").alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"), "spans")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest document near it."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
@@ -35,6 +45,17 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets, with a digest of those of the three basic kinds."""
+    basic = ("assign", "access", "hex")
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long")
+    joined = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda secret: secret["kind"].isin(*basic))
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in basic), F.sha2(joined(base), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The words of every document that the mix of sources takes."""
     return (source_mixing.mix_copies(_table(spark, folder, "documents"))
