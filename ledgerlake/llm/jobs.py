@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, licence_scan, packing, secret_scan, simhash, source_mixing, toxicity
+from ledgerlake.llm import capture_index, exact_dedup, licence_scan, neighbours, packing, passages, secret_scan, simhash, source_mixing, toxicity
+from ledgerlake.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its archive holds it, found through the capture index."""
+    pages, archives = _table(spark, folder, "pages"), run_folder(spark, "archives")
+    capture_index.write_archives(pages, archives)
+    capture_index.build_index(spark, archives)
+    return (capture_index.find_captures(spark, archives, pages, payloads=False)
+            .select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence names and passages, and how sure it carries a licence."""
     found = licence_scan.find_licences(_table(spark, folder, "documents"))
@@ -45,6 +61,11 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that stand in two documents."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets, with a digest of those of the three basic kinds."""
     basic = ("assign", "access", "hex")
