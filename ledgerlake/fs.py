@@ -33,6 +33,31 @@ class HadoopFs:
         if not self._fs(source).rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def qualified(self, path: str) -> str:
+        """The full URI of a path, to compare places written in different ways."""
+        return self._fs(path).makeQualified(self._path(path)).toString().rstrip("/")
+
+    def replace_folder(self, incoming: str, path: str) -> None:
+        """Move the complete folder ``incoming``, made by the caller, into the place of ``path``.
+
+        The old folder is moved aside first and goes once the new one is in place; if that
+        fails, it is moved back.
+        """
+        if self.exists(path):
+            replaced = f"{incoming}.replaced"
+            self.rename(path, replaced)
+            try:
+                self.rename(incoming, path)
+            except Exception:
+                self.rename(replaced, path)
+                raise
+            self.delete_own(replaced)
+        else:
+            parent = path.rstrip("/").rpartition("/")[0]
+            if parent:
+                self.mkdirs(parent)
+            self.rename(incoming, path)
+
     def delete_own(self, path: str) -> None:
         """Delete a folder that the calling job created in this same run."""
         self._fs(path).delete(self._path(path), True)

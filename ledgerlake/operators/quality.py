@@ -8,6 +8,7 @@ never multiplies the ledger rows being counted.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -71,7 +72,7 @@ def check_schema(spark: SparkSession, subjects: Mapping[str, T.StructType],
         if table in subjects:
             rows += [(table, *p) for p in schema_problems(subjects[table], columns)]
     if block and rows:
-        listed = ", ".join(f"{t}.{c} ({i})" for t, c, i, *_ in rows[:20])
+        listed = ", ".join(f"{t}.{c} ({i})" for t, c, i, *_ in rows)
         raise SchemaError(f"schema differs from the catalog: {listed}")
     return spark.createDataFrame(rows, CHECK_SCHEMA_COLUMNS)
 
@@ -191,8 +192,8 @@ def quality_gate(flagged: DataFrame, output_root: str, max_rejected_share: float
     this call; the row and rejection counts are observed during that write.
     When the rejected share exceeds ``max_rejected_share`` a
     :class:`ValidationError` is raised and neither table is published.
-    Otherwise the two partitions are moved to ``<output_root>/validated`` and
-    ``<output_root>/rejected``. Rejected rows carry ``failed_rules``.
+    Otherwise the two partitions replace ``<output_root>/validated`` and
+    ``<output_root>/rejected``; a side without rows becomes an empty table. Rejected rows carry ``failed_rules``.
     Returns the row and rejected-row counts and the two table paths.
     """
     spark = flagged.sparkSession
@@ -202,7 +203,7 @@ def quality_gate(flagged: DataFrame, output_root: str, max_rejected_share: float
     observation = Observation("quality_gate")
     observed = tagged.observe(observation, F.count(F.lit(1)).alias("rows"),
                               F.count_if(~F.col("valid")).alias("rejected"))
-    staging = f"{output_root.rstrip('/')}/.gate-incoming"
+    staging = f"{output_root.rstrip('/')}/.gate-incoming-{uuid.uuid4().hex[:12]}"
     observed.write.mode("errorifexists").partitionBy("valid").parquet(staging)
     counts = observation.get
     rows, rejected = counts.get("rows", 0), counts.get("rejected", 0)
@@ -215,8 +216,9 @@ def quality_gate(flagged: DataFrame, output_root: str, max_rejected_share: float
     for flag, name in (("true", "validated"), ("false", "rejected")):
         target = f"{output_root.rstrip('/')}/{name}"
         source = f"{staging}/valid={flag}"
-        if fs.exists(source):
-            fs.rename(source, target)
+        if not fs.exists(source):
+            spark.createDataFrame([], tagged.drop("valid").schema).write.parquet(source)
+        fs.replace_folder(source, target)
         published[name] = target
     fs.delete_own(staging)
     return {"rows": rows, "rejected_rows": rejected, **published}
@@ -269,17 +271,14 @@ _ERROR_OF_CHECK = {"schema": SchemaError, "row_count": RowCountError, "nulls": N
                    "rule": RuleViolationError}
 
 
-def raise_on_failures(report: DataFrame, blocking: Sequence[str] = ("schema", "row_count", "nulls", "rule"),
-                      max_listed: int = 1000) -> None:
+def raise_on_failures(report: DataFrame, blocking: Sequence[str] = ("schema", "row_count", "nulls", "rule")) -> None:
     """Raise :class:`QualityErrors` with one typed error per failed blocking check.
 
-    The failed rows of the (small) report are read once; at most
-    ``max_listed`` errors are attached, and the message gives the total.
+    The report has a row per check, so its failed rows are as few as tables, columns and rules.
     """
     failed = report.where(~F.col("passed") & F.col("check").isin(*blocking))
-    rows = failed.select("check", "subject", "measured").limit(max_listed).collect()
+    rows = failed.select("check", "subject", "measured").collect()
     if rows:
-        total = failed.count() if len(rows) == max_listed else len(rows)
         errors = [_ERROR_OF_CHECK.get(r["check"], QualityError)(
             f"{r['check']} check failed for {r['subject']} (measured {r['measured']})") for r in rows]
-        raise QualityErrors(f"{total} blocking quality checks failed", errors)
+        raise QualityErrors(f"{len(rows)} blocking quality checks failed", errors)

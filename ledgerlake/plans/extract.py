@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,11 +69,17 @@ def write_snapshot(rows: DataFrame, layout: RawLayout, run_time: datetime) -> di
     if clash:
         raise ValueError(f"source columns {clash} collide with snapshot labels; rename them first")
     labels = snapshot_labels(run_time)
-    (rows.withColumns({k: F.lit(v) for k, v in labels.items()})
+    observation = Observation("snapshot")
+    (rows.observe(observation, F.count(F.lit(1)).alias("rows")).withColumns({k: F.lit(v) for k, v in labels.items()})
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SNAPSHOT_LABELS)
      .parquet(layout.snapshots))
+    # A dynamic overwrite leaves a partition alone that gets no rows. If an earlier attempt
+    # of this run wrote some, the partition is overwritten as an empty one.
+    partition = layout.snapshot_partition(labels)
+    if not observation.get.get("rows") and HadoopFs(rows.sparkSession).exists(partition):
+        rows.limit(0).write.mode("overwrite").parquet(partition)
     return labels
 
 

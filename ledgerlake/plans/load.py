@@ -21,7 +21,7 @@ from ledgerlake.functions.schema import (
 from ledgerlake.operators import star
 from ledgerlake.operators.quality import raise_on_failures
 from ledgerlake.operators.reports import warehouse_load_audit
-from ledgerlake.plans.analytics import build_fact_job, fact_frame, publish_fact
+from ledgerlake.plans.analytics import contract_dimension_report, fact_frame, publish_fact
 from ledgerlake.plans.quality_jobs import validation_run
 from ledgerlake.plans.stage import DELIVERY_DAY, stage_deliveries, with_delivery_day
 from ledgerlake.session import run_folder
@@ -51,15 +51,20 @@ def batch_facts(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
 def stored_batch_facts(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,
                        dimension: DataFrame, scratch: str,
                        hot_key_rows: int = star.HOT_KEY_ROWS) -> DataFrame:
-    """Batch facts built from a stored batch summary, with hot contracts joined on their own.
+    """Facts of each month's last batch from a stored summary, with hot contracts joined on their own.
+
+    NULL or impossible months of the ledger stop the job before anything is written; the
+    summary's joins would drop such rows.
 
     The summary is written under ``scratch`` (a folder of this run) and read
     back; contracts with at least ``hot_key_rows`` rows are found from its key
     columns and joined against a broadcast of their own dimension rows.
     """
     spark = transactions.sparkSession
+    lake.validate_months(transactions, "process_month")
     lake.refresh_table(batch_summaries(transactions, accounts, rates), f"{scratch}/batch_summary")
-    summary = spark.read.parquet(f"{scratch}/batch_summary")
+    # A replaced delivery's rows never reach the warehouse, so they need no contract.
+    summary = lake.latest_batch_per_month(spark.read.parquet(f"{scratch}/batch_summary"), "process_month", DELIVERY_DAY)
     hot = star.hot_contract_keys(summary, hot_key_rows)
     return star.fact_table(summary, dimension, batch_column=DELIVERY_DAY, hot_keys=hot)
 
@@ -100,9 +105,7 @@ def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension load of the contract dimension published by the fact job."""
     root = run_folder(spark, "warehouse")
-    analytics = f"{root}/analytics"
-    build_fact_job(spark, source_dir, analytics)
-    published = spark.read.parquet(f"{analytics}/contract_dimension")
+    published = contract_dimension_report(spark, source_dir)
     table = f"wh_dim_contract_{_suffix(root)}"
     return warehouse.load_dimension(published, table, f"{root}/dim_contract")
 
@@ -183,7 +186,9 @@ def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
     fact = publish_fact(spark, star.transaction_summary(staged, raw.accounts, raw.rates),
                         dimension, analytics)
 
-    report = validation_run(spark, source_dir, transactions=staged, staged=staged,
+    delivered = with_delivery_day(raw.transactions).select("process_month", DELIVERY_DAY)
+    expected = lake.latest_batch_per_month(delivered, "process_month", DELIVERY_DAY).count()
+    report = validation_run(spark, source_dir, transactions=staged, staged=staged, staged_rows=expected,
                             report_path=f"{root}/quality/validation_report")
     if block_on_quality:
         raise_on_failures(report)

@@ -87,12 +87,12 @@ def schema_report(spark: SparkSession, source_dir: str, block: bool = False) ->
 
 
 def row_count_report(spark: SparkSession, source_dir: str, transactions: DataFrame | None = None,
-                     staged: DataFrame | None = None) -> DataFrame:
+                     staged: DataFrame | None = None, staged_rows: int | None = None) -> DataFrame:
     """Row counts of the raw tables, and of the monthly stage against its source.
 
     Without ``staged``, the ledger (or ``transactions``) is staged by month
     into a fresh folder and counted back. The stage passes only when it holds
-    exactly the source's row count.
+    exactly ``staged_rows`` rows, by default as many as the source.
     """
     raw = RawTables(spark, source_dir)
     tables = {name: raw[name] for name in COUNTED_TABLES}
@@ -101,7 +101,7 @@ def row_count_report(spark: SparkSession, source_dir: str, transactions: DataFra
         stage_path = f"{run_folder(spark, 'stage')}/transaction_data"
         lake.write_months(source, stage_path, "process_month")
         staged = lake.read_months(spark, stage_path, source.schema)
-    expected = source.count()
+    expected = source.count() if staged_rows is None else staged_rows
     tables["stage.transaction_data"] = staged
     return quality.check_row_count(tables, {"stage.transaction_data": (expected, expected)})
 
@@ -146,15 +146,17 @@ def gate_transactions(spark: SparkSession, source_dir: str, max_rejected_share:
 
 
 def validation_run(spark: SparkSession, source_dir: str, transactions: DataFrame | None = None,
-                   report_path: str | None = None, staged: DataFrame | None = None) -> DataFrame:
+                   report_path: str | None = None, staged: DataFrame | None = None,
+                   staged_rows: int | None = None) -> DataFrame:
     """The validation job: schema, row-count, NULL and rule checks in one written report.
 
     ``transactions`` replaces the raw ledger as the checked rows (for example
-    the monthly stage); ``staged`` is an existing stage of those rows to count.
+    the monthly stage); ``staged`` is an existing stage of those rows to count,
+    which should hold ``staged_rows`` rows.
     """
     report = quality.validation_report(
         schema_report(spark, source_dir),
-        row_count_report(spark, source_dir, transactions, staged),
+        row_count_report(spark, source_dir, transactions, staged, staged_rows),
         null_report(spark, source_dir, transactions),
         rule_report(spark, source_dir, transactions))
     path = report_path or f"{run_folder(spark, 'quality')}/validation_report"

@@ -36,8 +36,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlake",
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is made
-    and registered as the checkpoint folder, so later calls agree on it.
+    When a local session names none, a fresh temporary folder is made and registered
+    as the checkpoint folder, so later calls agree on it. On a cluster no such folder
+    would be shared, so there a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -45,6 +46,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     root = tempfile.mkdtemp(prefix="ledgerlake-")
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.schema import warehouse_columns
 from ledgerlake.sinks.lake import validate_months
-from ledgerlake.sinks.warehouse import prepare_dimension, prepare_fact
+from ledgerlake.sinks.warehouse import SchemaDriftError, prepare_dimension, prepare_fact
 
 
 def _quote(name: str) -> str:
@@ -100,13 +100,26 @@ class JdbcTarget:
         if not self.table_exists(table):
             self.execute([self.create_table_sql(table, schema)])
 
-    def _stage(self, df: DataFrame) -> str:
+    def replace_rows(self, df: DataFrame, table: str, delete: str) -> None:
+        """Write ``df`` to a staging table, then run ``delete`` and insert its rows in one transaction.
+
+        ``delete`` may name the staging table as ``{staging}``. Columns are matched by name; other
+        columns than the table's are an error before anything is written.
+        """
+        have, want = ({name.lower() for name in columns} for columns in (self.read(table).columns, df.columns))
+        if have != want:
+            raise SchemaDriftError(f"{table}: missing {sorted(have - want)}, new {sorted(want - have)}")
         staging = f"stg_{uuid.uuid4().hex[:16]}"
+        columns = ", ".join(map(_quote, df.columns))
         self.ensure_table(staging, df.schema)
-        (df.write.format("jdbc").mode("append")
-         .option("url", self.url).option("dbtable", _quote(staging))
-         .options(**self.properties).save())
-        return staging
+        try:
+            (df.write.format("jdbc").mode("append")
+             .option("url", self.url).option("dbtable", _quote(staging))
+             .options(**self.properties).save())
+            self.execute([delete.format(staging=_quote(staging)),
+                          f"INSERT INTO {_quote(table)} ({columns}) SELECT {columns} FROM {_quote(staging)}"])
+        finally:
+            self.execute([f"DROP TABLE {_quote(staging)}"])
 
     def read(self, table: str) -> DataFrame:
         return (self.spark.read.format("jdbc").option("url", self.url)
@@ -117,12 +130,7 @@ def load_dimension_jdbc(df: DataFrame, target: JdbcTarget, table: str) -> DataFr
     """Create the dimension table if missing, then replace its content in one transaction."""
     rows = prepare_dimension(df)
     target.ensure_table(table, rows.schema)
-    staging = target._stage(rows)
-    try:
-        target.execute([f"DELETE FROM {_quote(table)}",
-                        f"INSERT INTO {_quote(table)} SELECT * FROM {_quote(staging)}"])
-    finally:
-        target.execute([f"DROP TABLE {_quote(staging)}"])
+    target.replace_rows(rows, table, f"DELETE FROM {_quote(table)}")
     return target.read(table)
 
 
@@ -138,13 +146,6 @@ def load_fact_jdbc(df: DataFrame, target: JdbcTarget, table: str, month_column:
     target.ensure_table(table, rows.schema)
     if counted["rows"] == 0:
         return target.read(table)
-    staging = target._stage(rows)
     month = _quote(month_column)
-    try:
-        target.execute([
-            f"DELETE FROM {_quote(table)} WHERE {month} IN (SELECT DISTINCT {month} FROM {_quote(staging)})",
-            f"INSERT INTO {_quote(table)} SELECT * FROM {_quote(staging)}",
-        ])
-    finally:
-        target.execute([f"DROP TABLE {_quote(staging)}"])
+    target.replace_rows(rows, table, f"DELETE FROM {_quote(table)} WHERE {month} IN (SELECT DISTINCT {month} FROM {{staging}})")
     return target.read(table)

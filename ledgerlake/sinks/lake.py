@@ -23,7 +23,14 @@ from ledgerlake.functions.periods import (
 
 
 class InvalidMonthError(ValueError):
-    """A batch holds NULL month keys or keys that are not real ``yyyyMM`` months."""
+    """A batch holds NULL month keys or keys that are not real ``yyyyMM`` months.
+
+    ``months`` is a DataFrame of every such key with its row count.
+    """
+
+    def __init__(self, message: str, months: DataFrame):
+        super().__init__(message)
+        self.months = months
 
 
 def _sibling(path: str, tag: str) -> str:
@@ -48,21 +55,12 @@ def refresh_table(df: DataFrame, path: str, max_records_per_file: int | None = N
     writer = df.write.mode("errorifexists").option("compression", "snappy")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(incoming)
-    if fs.exists(path):
-        replaced = _sibling(path, "replaced")
-        fs.rename(path, replaced)
-        try:
-            fs.rename(incoming, path)
-        except Exception:
-            fs.rename(replaced, path)
-            raise
-        fs.delete_own(replaced)
-    else:
-        parent = path.rstrip("/").rpartition("/")[0]
-        if parent:
-            fs.mkdirs(parent)
-        fs.rename(incoming, path)
+    try:
+        writer.parquet(incoming)
+    except Exception:
+        fs.delete_own(incoming)
+        raise
+    fs.replace_folder(incoming, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -100,10 +98,12 @@ PARTITION_COLUMNS = ("year", "month")
 
 def _raise_invalid_months(df: DataFrame, month_column: str) -> None:
     bad = df.where(~is_valid_month(month_column))
-    offenders = (bad.groupBy(month_column).agg(F.count(F.lit(1)).alias("rows"))
-                 .orderBy(F.col(month_column).asc_nulls_first()).limit(20).collect())
-    listed = ", ".join(f"{r[month_column]!r} ({r['rows']} rows)" for r in offenders)
-    raise InvalidMonthError(f"invalid values in month column {month_column}: {listed}")
+    months = bad.groupBy(month_column).agg(F.count(F.lit(1)).alias("rows"))
+    total = months.agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).first()
+    examples = months.orderBy(F.col(month_column).asc_nulls_first()).limit(20).collect()
+    listed = ", ".join(f"{r[month_column]!r} ({r['rows']} rows)" for r in examples)
+    raise InvalidMonthError(f"{total['keys']} invalid values in month column {month_column}, in {total['rows']} rows; "
+                            f"the error's months attribute holds all, the first are {listed}", months)
 
 
 def validate_months(df: DataFrame, month_column: str, *extra_aggregates) -> dict:
@@ -111,7 +111,7 @@ def validate_months(df: DataFrame, month_column: str, *extra_aggregates) -> dict
 
     One aggregate pass, which also computes ``extra_aggregates`` (named
     columns) for the caller and returns them. Only when a month is invalid
-    does a second query list up to twenty offending keys for the error.
+    do further queries count the offending keys for the error.
     """
     summary = df.agg(F.count_if(~is_valid_month(month_column)).alias("_invalid"), *extra_aggregates).first()
     if summary["_invalid"]:
@@ -176,12 +176,12 @@ def latest_batch_per_month(batches: DataFrame, month_column: str, batch_column:
     for every month exactly the rows of the last batch that contains it. This
     computes that result in one pass: a small (month -> last batch) table from
     a partially aggregated group-by, joined back to the rows. The month table
-    holds one row per calendar month, so the planner broadcasts it.
+    holds one row per calendar month, so the planner broadcasts it. Rows without a
+    month stay, so that the check before a write still sees them.
     """
-    last = batches.groupBy(month_column).agg(F.max(batch_column).alias("_last_batch"))
-    return (batches.join(last, month_column, "inner")
-            .where(F.col(batch_column) == F.col("_last_batch"))
-            .drop("_last_batch"))
+    last = batches.groupBy(F.col(month_column).alias("_month")).agg(F.max(batch_column).alias("_last_batch"))
+    return (batches.join(last, F.col(month_column).eqNullSafe(F.col("_month")) & (F.col(batch_column) == F.col("_last_batch")))
+            .drop("_month", "_last_batch"))
 
 
 def apply_batches_by_month(batches: DataFrame, path: str, month_column: str,
@@ -228,10 +228,34 @@ def apply_batches_by_month(batches: DataFrame, path: str, month_column: str,
 
 # ---------------------------------------------------------------- catalog registration
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
+    """A column name or one part of a table name, quoted."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_table(name: str) -> str:
+    """A ``table`` or ``database.table`` name, quoted part by part."""
+    return ".".join(map(quote, name.split(".")))
+
+
+def release_moved_table(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether ``name`` stands for the dataset at ``path``; if for another one, the name is freed.
+
+    Only the catalog entry goes. A table whose files the catalog owns is left alone, and
+    an error says so.
+    """
+    if not spark.catalog.tableExists(name):
+        return False
+    details = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_table(name)}").collect()}
+    fs = HadoopFs(spark)
+    if "Location" not in details or fs.qualified(details["Location"]) == fs.qualified(path):
+        return True
+    if details.get("Type") != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table at {details['Location']}, not at {path}")
+    spark.sql(f"DROP TABLE {quote_table(name)}")
+    return False
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                    partition_columns: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Make a written dataset queryable by ``name`` with every partition discovered.
@@ -239,15 +263,15 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     The table is declared with ``schema`` (partition labels included, so
     their types are never inferred) and its partitions are recovered from the
     folders, since a partitioned table registered over existing data would
-    otherwise read as empty.
+    otherwise read as empty. A name that stood for another dataset follows to this one.
     """
-    if not spark.catalog.tableExists(name):
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        parts = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_columns)})"
+    if not release_moved_table(spark, name, path):
+        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        parts = (f" PARTITIONED BY ({', '.join(quote(c) for c in partition_columns)})"
                  if partition_columns else "")
-        spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{parts} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {quote_table(name)} ({cols}) USING parquet{parts} LOCATION '{path}'")
     if partition_columns:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quote_table(name)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

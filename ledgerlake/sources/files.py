@@ -3,6 +3,7 @@
 Files are never read with an inferred schema: the declared ``StructType``
 fixes every type, white space inside values is preserved, and rows that do
 not parse stop the read (``FAILFAST``) instead of silently turning into NULLs.
+CSV values with line breaks need the option ``multiLine``, which reads each file in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 _DEFAULTS = {
     "csv": {"header": "true", "mode": "FAILFAST", "nullValue": "", "emptyValue": "",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "multiLine": "true", "dateFormat": "yyyy-MM-dd"},
+            "dateFormat": "yyyy-MM-dd"},
     "json": {"mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"},
     "parquet": {},
 }

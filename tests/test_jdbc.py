@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.sinks.jdbc import JdbcTarget, load_dimension_jdbc, load_fact_jdbc
 from ledgerlake.sinks.lake import InvalidMonthError
@@ -52,3 +53,20 @@ def test_fact_replaces_months_in_one_transaction(spark, target):
     with pytest.raises(Exception):
         target.execute(['DELETE FROM "fact"', 'INSERT INTO "fact" SELECT * FROM "no_such_table"'])
     assert _rows(target.read("fact")) == expected
+
+
+def test_columns_are_matched_by_name(spark, target):
+    load_dimension_jdbc(spark.createDataFrame([(1, 2)], "id int, level int"), target, "dim_order")
+    loaded = load_dimension_jdbc(spark.createDataFrame([(3, 4)], "level int, id int"), target, "dim_order")
+    assert _rows(loaded) == normalized([(4, 3)])
+
+
+def test_failed_write_leaves_no_staging_table(spark, target):
+    rows = spark.createDataFrame([(1,)], "id int")
+    load_dimension_jdbc(rows, target, "dim_failed")
+    with pytest.raises(Exception, match="made to fail"):
+        load_dimension_jdbc(rows.withColumn("id", F.raise_error(F.lit("made to fail")).cast("int")), target, "dim_failed")
+    tables = (spark.read.format("jdbc").option("url", target.url).option("query", "SELECT TABLENAME FROM SYS.SYSTABLES")
+              .options(**target.properties).load())
+    assert tables.where("lower(TABLENAME) like 'stg_%'").isEmpty()
+    assert _rows(target.read("dim_failed")) == normalized([(1,)])
