@@ -163,6 +163,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = labels.select(labels[id_col].cast("long").alias("label_id"), labels[label_col].cast("int").alias("toxic"))
     sample = known.where("toxic = 0").orderBy(F.xxhash64("label_id")).limit(sample_rows).unionByName(
         known.where("toxic = 1").orderBy(F.xxhash64("label_id")).limit(sample_rows))
+    # Two numbers for at most twice sample_rows rows: small enough to send to every task.
+    sample = F.broadcast(sample)
     rows = (docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
             .join(sample, F.col("id") == F.col("label_id")).select("id", "text", "toxic"))
     counts = (rows.select("text", "toxic").mapInArrow(_count_stems, "stem string, clean long, toxic long")
