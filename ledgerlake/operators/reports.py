@@ -88,6 +88,25 @@ def rate_loss_report(transactions: DataFrame, accounts: DataFrame, rates: DataFr
                  F.sum("amount_balance").alias("amount_balance_lost")))
 
 
+def stale_rate_months(rates: DataFrame, national_currency: int = 1) -> DataFrame:
+    """Months whose rate equals the previous month's, a sign of a feed that stopped updating.
+
+    A month's rate is its one distinct value; with none or several it has no rate and ends a
+    run of equal ones. ``unchanged_since`` is the run's first month. The national currency,
+    always at 1, is left out.
+    """
+    months = (rates.where(F.col("currency_id") != national_currency).groupBy("currency_id", "rate_month")
+              .agg(F.min("exchange_rate").alias("exchange_rate"), F.max("exchange_rate").alias("highest"))
+              .where("exchange_rate = highest"))
+    # Rates are few: one row per currency and month.
+    in_order = Window.partitionBy("currency_id").orderBy("rate_month")
+    same = ((F.lag("rate_month").over(in_order) == prior_month_key("rate_month"))
+            & (F.lag("exchange_rate").over(in_order) == F.col("exchange_rate")))
+    return (months.withColumn("same", F.coalesce(same, F.lit(False)))
+            .withColumn("unchanged_since", F.last(F.when(~F.col("same"), F.col("rate_month")), ignorenulls=True).over(in_order))
+            .where("same").select("currency_id", "rate_month", "exchange_rate", "unchanged_since"))
+
+
 def rate_table_checks(rates: DataFrame) -> DataFrame:
     """Problems of the monthly rate table: repeated pairs, NULL and non-positive rates, gaps.
 

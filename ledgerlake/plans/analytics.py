@@ -9,11 +9,12 @@ previous version only once complete) and returns the written fact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import reports, star
 from ledgerlake.session import run_folder
 from ledgerlake.sinks.lake import refresh_table
-from ledgerlake.tables import RawTables
+from ledgerlake.tables import RATES, RawTables, read_table
 
 
 def _summary(raw: RawTables, rules: star.FactRules) -> DataFrame:
@@ -130,6 +131,13 @@ def rate_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.rate_table_checks(RawTables(spark, source_dir).rates)
 
 
+def stale_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months with an unchanged rate, in the rate table and in the rate feed."""
+    checked = [reports.stale_rate_months(read_table(spark, source_dir, name)).select(F.lit(name).alias("source"), "*")
+               for name in (RATES, "rate_feed")]
+    return checked[0].unionByName(checked[1])
+
+
 def account_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated account id and version pairs of the chart of accounts."""
     return reports.account_code_conflicts(RawTables(spark, source_dir).accounts)
