@@ -4,7 +4,9 @@ Within a source, every document is expected in the mix the same number of times:
 source's target over its size. The running sum of these expectations, started at one
 random offset per source, emits a document once for each whole number it passes, so a
 document appears ``floor`` or ``ceil`` of its expectation. Documents run in order of
-size, which keeps the words taken close to the target.
+size, which keeps the words taken close to the target. A few long documents can still
+tip a source, so the offset is, of some evenly spaced after a random first one, that
+whose words come nearest the target.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 #: Documents of a source and size class are dealt over so many groups, to number them in parallel.
 SPREAD = 16
+#: Offsets tried per source.
+OFFSETS = 32
 
 
 def word_count(text: F.Column) -> F.Column:
@@ -71,14 +75,24 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       F.coalesce(F.sum("rows").over(in_order), F.lit(0)).alias("rows_before")))
     place = F.row_number().over(W.partitionBy("source", "size_class", "part").orderBy("size", "doc_id")) + F.col("rows_before")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    passed = F.floor(F.col("place") * F.col("expected") + offset) - F.floor((F.col("place") - 1) * F.col("expected") + offset)
-    return (rows.join(before, F.col("source").eqNullSafe(F.col("group_source")) & (F.col("size_class") == F.col("group_class"))
-                      & (F.col("part") == F.col("group_part")))
-            .withColumn("place", place)
-            .join(targets, F.col("source").eqNullSafe(F.col("name")))
-            .withColumn("expected", expected)
-            .select("doc_id", "source", "size", "source_size", "target", F.least(passed, F.lit(most_copies)).cast("long").alias("copies")))
+    placed = (rows.join(before, F.col("source").eqNullSafe(F.col("group_source")) & (F.col("size_class") == F.col("group_class"))
+                        & (F.col("part") == F.col("group_part")))
+              .withColumn("place", place)
+              .join(targets, F.col("source").eqNullSafe(F.col("name")))
+              .withColumn("expected", expected))
+
+    def passed(offset: F.Column) -> F.Column:
+        upto = lambda at: F.floor(at * F.col("expected") + offset)
+        return F.least(upto(F.col("place")) - upto(F.col("place") - 1), F.lit(most_copies)).cast("long")
+
+    first = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    tried = [(first + step / OFFSETS) % 1.0 for step in range(OFFSETS)]
+    misses = F.array(*(F.struct(F.abs(F.sum(F.col("size") * passed(offset)) - F.max("target")).alias("miss"), F.lit(step).alias("step"))
+                       for step, offset in enumerate(tried)))
+    chosen = (placed.groupBy("source").agg(F.array_min(misses)["step"].alias("step"))
+              .select(F.col("source").alias("chosen_source"), (F.col("step") / float(OFFSETS)).alias("shift")))
+    return (placed.join(chosen, F.col("source").eqNullSafe(F.col("chosen_source")))
+            .select("doc_id", "source", "size", "source_size", "target", passed((first + F.col("shift")) % 1.0).alias("copies")))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",

@@ -58,7 +58,7 @@ def test_mix_comes_near_its_targets(spark):
         assert 0 <= row.copies <= 3
     targets = {row.source: (row.source_size, row.target) for row in rows}
     assert sum(target for _, target in targets.values()) == pytest.approx(sum(size for size, _ in targets.values()))
-    assert all(abs(taken[source] - target) < 0.03 * target + 60 and target <= 3 * size for source, (size, target) in targets.items())
+    assert all(abs(taken[source] - target) < 0.005 * target + 5 and target <= 3 * size for source, (size, target) in targets.items())
     mixed = source_mixing.mix_sources(table)
     assert mixed.columns == table.columns and mixed.count() == sum(row.copies for row in rows)
     assert source_mixing.mix_copies(table.limit(0)).count() == 0
