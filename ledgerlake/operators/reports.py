@@ -17,7 +17,7 @@ from ledgerlake.functions.periods import (
 )
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.star import (
-    DEFAULT_RULES, FactRules, allowed_accounts, uses_current_key,
+    DEFAULT_RULES, FactRules, allowed_accounts, contract_totals, uses_current_key,
 )
 from ledgerlake.tables import CONTRACT_KEY
 
@@ -172,38 +172,36 @@ def contract_duplicate_check(dimension: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact reports
 
-def contract_coverage_by_month(fact: DataFrame) -> DataFrame:
+def contract_coverage_by_month(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per month: fact rows, rows without a contract and national amounts on each side."""
-    unmatched = F.col("contract_type").isNull()
-    return (fact.groupBy("process_month")
-            .agg(F.count(F.lit(1)).alias("fact_rows"),
-                 F.count_if(unmatched).alias("unmatched_rows"),
+    unmatched = F.col("contract_rows").isNull()
+    return (contract_totals(summary, dimension, "process_month").groupBy("process_month")
+            .agg(F.sum("fact_rows").alias("fact_rows"),
+                 F.sum(F.when(unmatched, F.col("fact_rows")).otherwise(0)).alias("unmatched_rows"),
                  _sum_or_null("amount_national", unmatched).alias("unmatched_national"),
                  _sum_or_null("amount_national", ~unmatched).alias("matched_national")))
 
 
-def national_amount_by_contract_month(fact: DataFrame) -> DataFrame:
+def national_amount_by_contract_month(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each contract's national and technical amount by account and month."""
-    return (fact.groupBy(*CONTRACT_KEY, "account_code", "process_month")
-            .agg(F.min("contract_type").alias("contract_type"),
-                 F.count(F.lit(1)).alias("fact_rows"),
-                 F.sum("amount_tech").alias("amount_tech"),
-                 F.sum("amount_national").alias("amount_national")))
+    return contract_totals(summary, dimension, "account_code", "process_month").drop("contract_rows")
 
 
-def national_totals_by_account_month(fact: DataFrame) -> DataFrame:
+def national_totals_by_account_month(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     """Monthly totals per account code, with the number of distinct contracts."""
-    return (fact.groupBy("account_code", "process_month")
-            .agg(F.count(F.lit(1)).alias("fact_rows"),
-                 F.count_distinct(*[F.col(k) for k in CONTRACT_KEY]).alias("contracts"),
+    return (contract_totals(summary, dimension, "account_code", "process_month")
+            .groupBy("account_code", "process_month")
+            .agg(F.sum("fact_rows").alias("fact_rows"),
+                 F.expr(f"count({', '.join(CONTRACT_KEY)})").alias("contracts"),
                  F.sum("amount_tech").alias("amount_tech"),
                  F.sum("amount_national").alias("amount_national")))
 
 
-def partner_national_totals(fact: DataFrame) -> DataFrame:
+def partner_national_totals(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     """National amount per partner named by the transaction and per year."""
-    return (fact.groupBy("partner_id", F.floor(F.col("process_month") / 100).cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("fact_rows"),
+    return (contract_totals(summary, dimension, "partner_id", "process_month")
+            .groupBy("partner_id", F.floor(F.col("process_month") / 100).cast("int").alias("year"))
+            .agg(F.sum("fact_rows").alias("fact_rows"),
                  F.sum("amount_national").alias("amount_national")))
 
 
@@ -216,16 +214,16 @@ def currency_exposure_by_month(eligible: DataFrame) -> DataFrame:
 
 
 def fact_reconciliation_by_month(transactions: DataFrame, summary: DataFrame,
-                                 fact: DataFrame) -> DataFrame:
+                                 dimension: DataFrame) -> DataFrame:
     """Technical amount per month through input, summary and fact."""
-    def stage(df: DataFrame, prefix: str) -> DataFrame:
+    def stage(df: DataFrame, prefix: str, rows: str = "count(1)") -> DataFrame:
         return df.groupBy("process_month").agg(
-            F.count(F.lit(1)).alias(f"{prefix}_rows"),
-            F.sum("amount_tech").alias(f"{prefix}_tech"))
+            F.expr(rows).alias(f"{prefix}_rows"), F.sum("amount_tech").alias(f"{prefix}_tech"))
 
+    fact = contract_totals(summary, dimension, "process_month")
     joined = (stage(transactions, "input")
               .join(stage(summary, "summary"), "process_month", "left")
-              .join(stage(fact, "fact"), "process_month", "left"))
+              .join(stage(fact, "fact", "sum(fact_rows)"), "process_month", "left"))
     return joined.select(
         "process_month", "input_rows", "input_tech",
         F.coalesce("summary_rows", F.lit(0).cast("bigint")).alias("summary_rows"), "summary_tech",
@@ -323,23 +321,25 @@ def contract_partner_mismatch(summary: DataFrame, dimension: DataFrame) -> DataF
     """
     keys = dimension.select(*CONTRACT_KEY).distinct()
     partners = dimension.select(*CONTRACT_KEY, F.col("partner_id").alias("_partner")).distinct()
-    rows = summary.withColumn("_partner", F.coalesce(F.col("partner_id"), F.lit(0).cast("bigint")))
-    mismatched = (rows.join(keys, list(CONTRACT_KEY), "left_semi")
-                  .join(partners, [*CONTRACT_KEY, "_partner"], "left_anti"))
-    return (mismatched.groupBy(*CONTRACT_KEY, "partner_id", "process_month")
-            .agg(F.count(F.lit(1)).alias("summary_rows"),
-                 F.sum("amount_national").alias("amount_national")))
+    # Summed first: a contract with very many rows joins as one row per partner and month.
+    totals = (summary.groupBy(*CONTRACT_KEY, "partner_id", "process_month")
+              .agg(F.count(F.lit(1)).alias("summary_rows"), F.sum("amount_national").alias("amount_national"))
+              .withColumn("_partner", F.coalesce(F.col("partner_id"), F.lit(0).cast("bigint"))))
+    return (totals.join(keys, list(CONTRACT_KEY), "left_semi")
+            .join(partners, [*CONTRACT_KEY, "_partner"], "left_anti")
+            .select(*CONTRACT_KEY, "partner_id", "process_month", "summary_rows", "amount_national"))
 
 
-def warehouse_load_audit(batch_facts: DataFrame, batch_column: str) -> DataFrame:
+def warehouse_load_audit(summaries: DataFrame, dimension: DataFrame, batch_column: str) -> DataFrame:
     """Per extraction day and month: fact rows loaded and the later batch that replaced them.
 
-    Batch facts are first reduced to one row per (day, month); the next
+    The facts of all batch ``summaries`` are first reduced to one row per (day, month); the next
     loading day of each month is then found over that small table. Rows of a
     day with no later batch for the month are the ones the warehouse keeps.
     """
-    per_batch = (batch_facts.groupBy(F.col(batch_column).alias("batch_date"), "process_month")
-                 .agg(F.count(F.lit(1)).alias("fact_rows"),
+    per_batch = (contract_totals(summaries, dimension, batch_column, "process_month")
+                 .groupBy(F.col(batch_column).alias("batch_date"), "process_month")
+                 .agg(F.sum("fact_rows").alias("fact_rows"),
                       F.sum("amount_national").alias("amount_national")))
     order = Window.partitionBy("process_month").orderBy("batch_date")
     return (per_batch.withColumn("replaced_by", F.lead("batch_date").over(order))

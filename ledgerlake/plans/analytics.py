@@ -25,6 +25,11 @@ def _dimension(raw: RawTables) -> DataFrame:
     return star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
 
 
+def _summary_and_dimension(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw = RawTables(spark, source_dir)
+    return _summary(raw, star.DEFAULT_RULES), _dimension(raw)
+
+
 def fact_frame(spark: SparkSession, source_dir: str,
                rules: star.FactRules = star.DEFAULT_RULES) -> DataFrame:
     """The fact as one lazy plan over the six raw inputs (nothing written)."""
@@ -150,22 +155,22 @@ def duplicate_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, fact rows without a contract and their amounts."""
-    return reports.contract_coverage_by_month(fact_frame(spark, source_dir))
+    return reports.contract_coverage_by_month(*_summary_and_dimension(spark, source_dir))
 
 
 def national_by_contract_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """National amount per contract, account and month."""
-    return reports.national_amount_by_contract_month(fact_frame(spark, source_dir))
+    return reports.national_amount_by_contract_month(*_summary_and_dimension(spark, source_dir))
 
 
 def national_by_account_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """National and technical totals per account code and month."""
-    return reports.national_totals_by_account_month(fact_frame(spark, source_dir))
+    return reports.national_totals_by_account_month(*_summary_and_dimension(spark, source_dir))
 
 
 def national_by_partner_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """National amount per transaction partner and year."""
-    return reports.partner_national_totals(fact_frame(spark, source_dir))
+    return reports.partner_national_totals(*_summary_and_dimension(spark, source_dir))
 
 
 def exposure_by_currency_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,9 +183,7 @@ def exposure_by_currency_month(spark: SparkSession, source_dir: str) -> DataFram
 def reconciliation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Technical amount per month from ledger through summary to fact."""
     raw = RawTables(spark, source_dir)
-    summary = _summary(raw, star.DEFAULT_RULES)
-    fact = star.fact_table(summary, _dimension(raw))
-    return reports.fact_reconciliation_by_month(raw.transactions, summary, fact)
+    return reports.fact_reconciliation_by_month(raw.transactions, _summary(raw, star.DEFAULT_RULES), _dimension(raw))
 
 
 def late_entries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,5 +209,4 @@ def approx_balance_thresholds(spark: SparkSession, source_dir: str) -> DataFrame
 
 def partner_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary rows whose transaction partner is not a partner of the contract."""
-    raw = RawTables(spark, source_dir)
-    return reports.contract_partner_mismatch(_summary(raw, star.DEFAULT_RULES), _dimension(raw))
+    return reports.contract_partner_mismatch(*_summary_and_dimension(spark, source_dir))

@@ -203,4 +203,4 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which extraction day's fact rows each month keeps, and which batches were replaced."""
     raw = RawTables(spark, source_dir)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
-    return warehouse_load_audit(batch_facts(raw.transactions, raw.accounts, raw.rates, dimension), DELIVERY_DAY)
+    return warehouse_load_audit(batch_summaries(raw.transactions, raw.accounts, raw.rates), dimension, DELIVERY_DAY)

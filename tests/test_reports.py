@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import expected_sql
 from ledgerlake.operators.reports import approx_balance_quantiles, approx_contracts_by_month
+from ledgerlake.operators.star import contract_dimension, contract_totals
 from ledgerlake.plans import analytics
-from ledgerlake.tables import RawTables
+from ledgerlake.tables import CONTRACT_KEY, RawTables
 from tests.helpers import assert_same_rows, scale_dir
 
 REPORTS = {
@@ -72,3 +73,15 @@ def test_approx_quantiles_rank_within_one_percent(spark):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == r[name]]
             assert ranks, name
             assert min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_contract_rows_are_summed_before_the_contract_join(spark):
+    """A contract with very many rows must not reach the join row by row."""
+    raw = RawTables(spark, scale_dir("odd"))
+    summary = spark.range(10).selectExpr(
+        *[f"cast(id % 2 as int) {key}" for key in CONTRACT_KEY], "cast(1 as decimal(28,2)) amount_tech",
+        "cast(2 as decimal(38,8)) amount_national", "202201 process_month")
+    totals = contract_totals(summary, contract_dimension(raw.contracts, raw.special_contracts, raw.partners), "process_month")
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range" in plan and "sum(" in plan[plan.index("Join LeftOuter"):plan.index("Range")]
+    assert {(row.fact_rows, int(row.amount_national)) for row in totals.collect()} == {(5, 10)}
