@@ -77,10 +77,11 @@ SPECIAL_CONTRACT = 2
 
 # ---------------------------------------------------------------- dimension
 
-def _tag_contracts(contracts: DataFrame, partners: DataFrame, customer_type: int) -> DataFrame:
-    linked = contracts.select(*CONTRACT_KEY, "start_date", "end_date").join(
-        partners.select(*CONTRACT_KEY, "partner_id"), list(CONTRACT_KEY), "left")
+def _tag_contracts(contracts: DataFrame, partners: DataFrame, customer_type: int, extra: tuple[str, ...]) -> DataFrame:
+    linked = contracts.select(*extra, *CONTRACT_KEY, "start_date", "end_date").join(
+        partners.select(*extra, *CONTRACT_KEY, "partner_id"), [*extra, *CONTRACT_KEY], "left")
     return linked.select(
+        *extra,
         F.lit(customer_type).cast("int").alias("customer_type"),
         *CONTRACT_KEY,
         F.lit(0).cast("int").alias("offer_number"),
@@ -90,15 +91,18 @@ def _tag_contracts(contracts: DataFrame, partners: DataFrame, customer_type: int
     )
 
 
-def contract_dimension(regular: DataFrame, special: DataFrame, partners: DataFrame) -> DataFrame:
+def contract_dimension(regular: DataFrame, special: DataFrame, partners: DataFrame,
+                       snapshot_column: str | None = None) -> DataFrame:
     """Regular (type 1) and special (type 2) contracts, each with its partner or 0.
 
     Every partner row of a contract yields one row, and both parts are
     concatenated without removing anything, so a contract that is regular and
-    special, repeated, or has two partners appears several times.
+    special, repeated, or has two partners appears several times. With
+    ``snapshot_column``, a column of all three inputs, each snapshot gives its own dimension.
     """
-    return _tag_contracts(regular, partners, REGULAR_CONTRACT).unionByName(
-        _tag_contracts(special, partners, SPECIAL_CONTRACT))
+    extra = (snapshot_column,) if snapshot_column else ()
+    return _tag_contracts(regular, partners, REGULAR_CONTRACT, extra).unionByName(
+        _tag_contracts(special, partners, SPECIAL_CONTRACT, extra))
 
 
 # ---------------------------------------------------------------- ledger rules

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import reports, star
+from ledgerlake.operators import history, reports, star
 from ledgerlake.session import run_folder
 from ledgerlake.sinks.lake import refresh_table
 from ledgerlake.tables import RATES, RawTables, read_table
@@ -210,3 +210,15 @@ def approx_balance_thresholds(spark: SparkSession, source_dir: str) -> DataFrame
 def partner_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary rows whose transaction partner is not a partner of the contract."""
     return reports.contract_partner_mismatch(*_summary_and_dimension(spark, source_dir))
+
+
+def contract_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The contract dimension as of each load date, with what changed since the load before."""
+    snapshots = [read_table(spark, source_dir, f"{name}_snapshots") for name in ("contract", "special_contract", "partner")]
+    return history.contract_dimension_history(*snapshots)
+
+
+def in_force_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts in force per month and type, and how many of them have ledger entries."""
+    raw = RawTables(spark, source_dir)
+    return history.contracts_in_force_by_month(raw.transactions, _dimension(raw))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.schema import (
     binary_to_string, rename_field, warehouse_columns, widen_smallint,
 )
-from ledgerlake.operators import star
+from ledgerlake.operators import history, star
 from ledgerlake.operators.quality import raise_on_failures
 from ledgerlake.operators.reports import warehouse_load_audit
 from ledgerlake.plans.analytics import contract_dimension_report, fact_frame, publish_fact
@@ -204,3 +204,29 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
     return warehouse_load_audit(batch_summaries(raw.transactions, raw.accounts, raw.rates), dimension, DELIVERY_DAY)
+
+
+def month_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each load of a month changed, per contract, against the month's load before."""
+    raw = RawTables(spark, source_dir)
+    dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
+    summaries = batch_summaries(raw.transactions, raw.accounts, raw.rates)
+    return history.fact_month_changes(summaries, dimension, DELIVERY_DAY)
+
+
+def check_key_metrics(spark: SparkSession, source_dir: str, max_change: float = 0.5, block: bool = False) -> DataFrame:
+    """Check the warehouse fact's rows and amounts per account against the twelve months before.
+
+    The report is written before anything is raised; with ``block`` every failed check then
+    raises one error.
+    """
+    raw = RawTables(spark, source_dir)
+    dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
+    loaded = lake.latest_batch_per_month(batch_summaries(raw.transactions, raw.accounts, raw.rates), "process_month", DELIVERY_DAY)
+    path = f"{run_folder(spark, 'quality')}/key_metrics"
+    lake.refresh_table(history.key_metric_checks(loaded, dimension, max_change), path)
+    report = spark.read.parquet(path)
+    if block:
+        subject = F.concat_ws(".", "metric", "account_code", "process_month").alias("subject")
+        raise_on_failures(report.select(F.lit("metric").alias("check"), subject, F.col("value").alias("measured"), "passed"), ["metric"])
+    return report

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.fs import HadoopFs
 from ledgerlake.functions.schema import conform_schema, conversion_failures
-from ledgerlake.operators import quality
+from ledgerlake.operators import claims, quality
+from ledgerlake.plans.stage import DELIVERY_DAY, with_delivery_day
 from ledgerlake.session import run_folder
 from ledgerlake.sinks import lake
 from ledgerlake.sources.catalog import declared_columns, declared_database
@@ -162,3 +163,25 @@ def validation_run(spark: SparkSession, source_dir: str, transactions: DataFrame
     path = report_path or f"{run_folder(spark, 'quality')}/validation_report"
     lake.refresh_table(report, path)
     return spark.read.parquet(path)
+
+
+def cleanse_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse the claim payments; write the clean rows, and the unreadable ones with their original text.
+
+    Returns every payment as it was read, with its unreadable columns.
+    """
+    payments = RawTables(spark, source_dir).claim_payments_result
+    cleansed = claims.cleanse_claim_payments(payments)
+    root = run_folder(spark, "claims")
+    lake.refresh_table(cleansed.where(F.size("unreadable") == 0).drop("unreadable"), f"{root}/claim_payments")
+    original = payments.select("*", F.struct(*payments.columns).alias("_text"))
+    rejected = claims.cleanse_claim_payments(original).where(F.size("unreadable") > 0)
+    lake.refresh_table(rejected.select("_text.*", "unreadable"), f"{root}/quarantined_claim_payments")
+    return cleansed
+
+
+def reconcile_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid claims against the ledger entries of each month's last delivery."""
+    raw = RawTables(spark, source_dir)
+    ledger = lake.latest_batch_per_month(with_delivery_day(raw.transactions), "process_month", DELIVERY_DAY)
+    return claims.claim_ledger_reconciliation(claims.cleanse_claim_payments(raw.claim_payments_result), ledger)

@@ -18,10 +18,13 @@ def scale_dir(name: str) -> str:
     return os.path.join(DATA_ROOT, name)
 
 
+SNAPSHOTS = ("contract_snapshots", "special_contract_snapshots", "partner_snapshots")
+
+
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *SNAPSHOTS):
         path = os.path.join(source_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
