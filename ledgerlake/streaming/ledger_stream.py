@@ -85,6 +85,13 @@ def land_micro_batch(batch: DataFrame, batch_id: int, landing: str) -> None:
      .partitionBy(DAY, MICRO_BATCH).parquet(landing))
 
 
+def _newest_day(spark: SparkSession, folder: str, day_column: str) -> str | None:
+    """The newest day partition of a folder, from the partitions' names; no data is read."""
+    prefix = f"{day_column}="
+    days = [name.removeprefix(prefix) for name in HadoopFs(spark).list_names(folder) if name.startswith(prefix)]
+    return max((day for day in days if day[0].isdigit()), default=None)
+
+
 def _landed(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame | None:
     if not HadoopFs(spark).exists(landing):
         return None
@@ -96,10 +103,10 @@ def _apply_complete_days(spark: SparkSession, folders: StreamFolders, schema: T.
     landed = _landed(spark, folders.landing, schema)
     if landed is None:
         return
-    newest = landed.agg(F.max(DAY).alias("d")).first()["d"]
+    newest = _newest_day(spark, folders.landing, DAY)
     if newest is None:
         return
-    complete = landed if through_end else landed.where(F.col(DAY) < F.lit(newest))
+    complete = landed if through_end else landed.where(F.col(DAY) < F.lit(newest).cast("date"))
     lake.apply_batches_by_month(complete.drop(MICRO_BATCH), stage_path, "process_month", DAY,
                                 ledger_path=folders.applied_marker, reapply_from=since)
 
@@ -116,8 +123,10 @@ def stage_stream_by_month(spark: SparkSession, source_path: str, schema: T.Struc
     folders = StreamFolders(work_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min(utc_day("extracted_at")).alias("d")).first()["d"]
         land_micro_batch(batch, batch_id, folders.landing)
+        landed = _landed(spark, folders.landing, schema)
+        # Only partition values of this micro-batch are read.
+        earliest = None if landed is None else landed.where(F.col(MICRO_BATCH) == batch_id).agg(F.min(DAY)).first()[0]
         _apply_complete_days(spark, folders, schema, stage_path, through_end=False, since=earliest)
 
     query = (read_ledger_stream(spark, source_path, schema, max_files_per_trigger)
@@ -141,7 +150,7 @@ def land_stream_snapshots(spark: SparkSession, source_path: str, schema: T.Struc
 
     History partitions are ``snapshot_date=/micro_batch=``, so a day that
     spans several micro-batches accumulates and a replayed micro-batch
-    replaces only itself. After each micro-batch the current copy is
+    replaces only itself. Once the available input is archived, the current copy is
     refreshed from the newest day's partitions. Returns the history with the
     delivery columns plus ``snapshot_date``.
     """
@@ -149,28 +158,22 @@ def land_stream_snapshots(spark: SparkSession, source_path: str, schema: T.Struc
     current = f"{raw_root.rstrip('/')}/latest/{table}"
     checkpoint = f"{work_root}/_checkpoint"
 
-    def refresh_current() -> None:
-        if not HadoopFs(spark).exists(history):
-            return
-        stored = spark.read.schema(history_schema(schema)).parquet(history)
-        newest = stored.agg(F.max("snapshot_date").alias("d")).first()["d"]
-        if newest is not None:
-            lake.refresh_table(stored.where(F.col("snapshot_date") == F.lit(newest))
-                               .select(*schema.fieldNames()), current)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("snapshot_date", utc_day("extracted_at"))
          .withColumn(MICRO_BATCH, F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", MICRO_BATCH).parquet(history))
-        refresh_current()
 
     query = (read_ledger_stream(spark, source_path, schema, max_files_per_trigger)
              .writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    refresh_current()
     if not HadoopFs(spark).exists(history):
         return spark.createDataFrame([], history_schema(schema)).drop(MICRO_BATCH)
-    return spark.read.schema(history_schema(schema)).parquet(history).drop(MICRO_BATCH)
+    stored = spark.read.schema(history_schema(schema)).parquet(history)
+    newest = _newest_day(spark, history, "snapshot_date")
+    if newest is not None:
+        lake.refresh_table(stored.where(F.col("snapshot_date") == F.lit(newest).cast("date"))
+                           .select(*schema.fieldNames()), current)
+    return stored.drop(MICRO_BATCH)
