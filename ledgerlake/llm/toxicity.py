@@ -1,8 +1,9 @@
 """Toxic passages as maximum-scoring segments of a text.
 
-Every word's stem scores the log-odds of standing in a toxic rather than a clean text,
-with the corpus frequencies as Dirichlet prior; words that do not tell the two apart
-score slightly below zero. One linear scan finds all maximal segments of a text. How
+Every term scores the log-odds of standing in a toxic rather than a clean text, with the
+corpus frequencies as Dirichlet prior; terms that do not tell the two apart score slightly
+below zero. A term is a whole word, so that words which only begin alike stay apart; where
+a script writes no spaces, it is a pair of neighbouring characters. One linear scan finds all maximal segments of a text. How
 large a segment's score gets by chance in a clean text of that length follows an
 extreme-value law, which turns scores into expected chance hits, and these into a
 probability fitted on the labelled rows.
@@ -11,6 +12,7 @@ probability fitted on the labelled rows.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,13 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import map_texts
+from ledgerlake.llm.text import map_texts, slices, utf8_values
 
-STEM_CHARS = 4
+#: Punctuation around a word, in the syntax of Arrow's regular expressions.
+EDGES = r"^[\p{P}$+<=>^`|~]+|[\p{P}$+<=>^`|~]+$"
+#: Characters of scripts without spaces between words: Thai to Lao, Burmese, Khmer, Kana and Han.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+)")
 #: Most labelled rows of each class that the model is fitted on.
 SAMPLE_ROWS = 20_000
-#: Most stems the model keeps, those with the clearest log-odds.
-MODEL_STEMS = 20_000
+#: Most terms the model keeps, those with the clearest log-odds.
+MODEL_TERMS = 20_000
 #: Weight of the corpus frequencies against what is counted in toxic texts.
 PRIOR_SHARE = 0.2
 LEAST_ODDS = 1.5
@@ -37,7 +42,7 @@ SIGNIFICANT = 1e-2
 
 @dataclass
 class ToxicityModel:
-    """Log-odds by stem, the extreme-value rate and size, and the logistic fit."""
+    """Log-odds by term, the extreme-value rate and size, and the logistic fit."""
 
     scores: dict[str, float] = field(default_factory=dict)
     rate: float = 1.0
@@ -54,12 +59,54 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def stems(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The lower-case stems of all texts' words, and where each text begins among them."""
+@dataclass
+class Terms:
+    """The terms of consecutive texts, in order."""
+
+    names: pa.Array      # each different term once
+    codes: np.ndarray    # by term, its place in names
+    starts: np.ndarray   # where each text begins among the terms, and the end
+    words: np.ndarray    # by term, the number of its word within the text
+
+    @property
+    def texts(self) -> np.ndarray:
+        """By term, the number of its text."""
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+
+    def once_a_text(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and term of each pair that occurs, once however often it does."""
+        return np.divmod(np.unique(self.texts * len(self.names) + self.codes), max(len(self.names), 1))
+
+
+def _pieces(word: str) -> list[str]:
+    """The terms of a word: itself, or the character pairs of its runs without spaces and what stands between these."""
+    found = []
+    for i, run in enumerate(UNSPACED.split(word)):
+        if i % 2:
+            found += [run[at:at + 2] for at in range(max(1, len(run) - 1))]
+        elif run:
+            found.append(run)
+    return found or [word]
+
+
+def terms(texts: list[bytes]) -> Terms:
+    """All texts' terms: compatibility forms and case are levelled, punctuation around words is left out."""
     column = pa.array([text.decode("utf-8", "replace") for text in texts], pa.large_string())
-    words = pc.utf8_split_whitespace(pc.utf8_lower(column))
-    flat = pc.utf8_slice_codeunits(pc.utf8_ltrim(words.flatten(), "\"'([{*#%$&|-_<>.,;:!?"), 0, STEM_CHARS)
-    return flat.dictionary_encode(), words.offsets.to_numpy()
+    split = pc.utf8_split_whitespace(column)
+    written, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    levelled = pc.replace_substring_regex(pc.utf8_lower(pc.utf8_normalize(written.dictionary, "NFKC")), EDGES, "").dictionary_encode()
+    names, codes = levelled.dictionary, levelled.indices.to_numpy()[written.indices.to_numpy()].astype(np.int64)
+    words = np.arange(len(codes)) - np.repeat(starts[:-1], np.diff(starts))
+    known = names.to_pylist()
+    if not any(UNSPACED.search(word) for word in known if not word.isascii()):
+        return Terms(names, codes, starts, words)
+    pieces = [_pieces(word) for word in known]
+    flat = pa.array([piece for found in pieces for piece in found], pa.large_string()).dictionary_encode()
+    sizes = np.array([len(found) for found in pieces])
+    firsts, counts = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+    ends = np.concatenate(([0], np.cumsum(counts)))
+    places = np.arange(ends[-1]) - np.repeat(ends[:-1], counts) + np.repeat(firsts, counts)
+    return Terms(flat.dictionary, flat.indices.to_numpy()[places].astype(np.int64), ends[starts], np.repeat(words, counts))
 
 
 def maximal_segments(positions: list[int], values: list[float]) -> list[tuple[int, int, float]]:
@@ -89,45 +136,49 @@ def maximal_segments(positions: list[int], values: list[float]) -> list[tuple[in
 
 
 def _segments_of(texts: list[bytes], scores: dict[str, float]) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-    """Per text: its number of words and its maximal segments."""
-    coded, starts = stems(texts)
-    by_stem = np.array([scores.get(stem, 0.0) for stem in coded.dictionary.to_pylist()] or [0.0])
-    values = by_stem[coded.indices.to_numpy()]
+    """Per text: its number of terms and its maximal segments, by first and last word."""
+    found = terms(texts)
+    by_term = np.array([scores.get(name, 0.0) for name in found.names.to_pylist()] or [0.0])
+    values = by_term[found.codes]
     hits = np.flatnonzero(values > 0)
-    bounds = np.searchsorted(hits, starts)
+    bounds = np.searchsorted(hits, found.starts)
     for i, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-        at = hits[low:high]
-        yield int(starts[i + 1] - starts[i]), maximal_segments((at - starts[i]).tolist(), values[at].tolist())
+        at, start = hits[low:high], int(found.starts[i])
+        segments = maximal_segments((at - start).tolist(), values[at].tolist())
+        yield int(found.starts[i + 1]) - start, [(int(found.words[start + first]), int(found.words[start + last]), score) for first, last, score in segments]
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of each class that have a stem, summed within the task."""
-    totals: dict[str, list[int]] = {}
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each class that have a term, summed within a slice."""
     for batch in batches:
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
-        coded, starts = stems([text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()])
-        text_of = np.repeat(np.arange(len(toxic)), np.diff(starts))
-        text_of, index = np.divmod(np.unique(text_of * len(coded.dictionary) + coded.indices.to_numpy()), max(len(coded.dictionary), 1))
-        clean_counts, toxic_counts = (np.bincount(index[toxic[text_of] == side], minlength=len(coded.dictionary)).tolist() for side in (False, True))
-        for stem, clean, bad in zip(coded.dictionary.to_pylist(), clean_counts, toxic_counts, strict=True):
-            known = totals.setdefault(stem, [0, 0])
-            known[0] += clean
-            known[1] += bad
-    if totals:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(totals), pa.array([c for c, _ in totals.values()], pa.int64()), pa.array([t for _, t in totals.values()], pa.int64())],
-            ["stem", "clean", "toxic"])
-
-
-def _log_odds(counts: DataFrame) -> DataFrame:
-    """Log-odds and its z-score of each stem, with its frequency in both classes as prior."""
-    sums = counts.agg(F.sum("clean").alias("all_clean"), F.sum("toxic").alias("all_toxic")).first()
-    clean, toxic = sums["all_clean"] or 0, sums["all_toxic"] or 0
-    weight = PRIOR_SHARE * toxic + 1.0
-    prior = weight * (F.col("clean") + F.col("toxic")) / float(max(clean + toxic, 1)) + 0.5
-    odds = lambda words, total: F.log((words + prior) / (total + weight - words - prior + 1))
-    return (counts.withColumn("odds", odds(F.col("toxic"), toxic) - odds(F.col("clean"), clean))
-            .withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))))
+        for part in slices(batch, 0, 8 << 20):
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False) == 1
+            found = terms(utf8_values(part.column("text")))
+            text, code = found.once_a_text()
+            clean, bad = (np.bincount(code[toxic[text] == side], minlength=len(found.names)) for side in (False, True))
+            yield pa.RecordBatch.from_arrays([found.names.cast(pa.string()), pa.array(clean, pa.int64()), pa.array(bad, pa.int64())], ["term", "clean", "toxic"])
+
+
+def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray, all_toxic: int, all_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds and its z-score of each term, with its ``share`` of the corpus as prior."""
+    weight = PRIOR_SHARE * all_toxic + 1.0
+    prior = weight * share + 0.5
+    odds = lambda texts, total: np.log((texts + prior) / (total + weight - texts - prior + 1))
+    difference = odds(toxic, all_toxic) - odds(clean, all_clean)
+    return difference, difference / np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
+
+
+def _chance_z(texts: np.ndarray, terms: np.ndarray, all_toxic: int, all_clean: int) -> float:
+    """The largest z-score that chance gives, where ``terms`` many terms stand in so many ``texts``.
+
+    A term too rare to reach that score even if all its texts were toxic is no chance for it.
+    """
+    order = np.argsort(-texts)
+    texts, tried = texts[order], np.cumsum(terms[order])
+    best = _log_odds(texts, np.zeros(len(texts)), texts / max(all_toxic + all_clean, 1), all_toxic, all_clean)[1]
+    least = np.sqrt(2 * np.log(tried + 2.0))
+    enough = np.flatnonzero(np.append(best[1:], -np.inf) <= least)
+    return float(least[enough[0]]) if len(enough) else math.inf
 
 
 def _fit_rate(scores: np.ndarray, shares: np.ndarray) -> float:
@@ -158,7 +209,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     ``labels`` holds ids with 1 for toxic and 0 for clean; other values are ignored. The
     sample takes the smallest hashes of the ids. Without labelled rows of both classes
-    the model has no stems and calls every text clean.
+    the model has no terms and calls every text clean.
     """
     known = labels.select(labels[id_col].cast("long").alias("label_id"), labels[label_col].cast("int").alias("toxic"))
     sample = known.where("toxic = 0").orderBy(F.xxhash64("label_id")).limit(sample_rows).unionByName(
@@ -167,16 +218,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = F.broadcast(sample)
     rows = (docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
             .join(sample, F.col("id") == F.col("label_id")).select("id", "text", "toxic"))
-    counts = (rows.select("text", "toxic").mapInArrow(_count_stems, "stem string, clean long, toxic long")
-              .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint())
-    # The largest z-score that chance gives among so many stems.
-    least_z = math.sqrt(2 * math.log(counts.count() + 2))
-    clear = _log_odds(counts).where((F.col("z") > least_z) & (F.col("odds") > LEAST_ODDS)).orderBy(F.desc("z"), "stem").limit(MODEL_STEMS).collect()
-    model = ToxicityModel({row["stem"]: row["odds"] for row in clear})
-    clean_words = counts.agg(F.sum("clean")).first()[0] or 0
-    if not clear or not clean_words:
+    counts = (rows.select("text", "toxic").mapInArrow(_count_terms, "term string, clean long, toxic long")
+              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint())
+    sums = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
+    all_clean, all_toxic = sums["clean"] or 0, sums["toxic"] or 0
+    if not all_clean or not all_toxic:
+        return ToxicityModel()
+    spread = counts.groupBy((F.col("clean") + F.col("toxic")).alias("texts")).count().toArrow()
+    least_z = _chance_z(*(spread.column(i).to_numpy().astype(float) for i in range(2)), all_toxic, all_clean)
+    # One toxic text proves nothing; what is left is bounded by the sample.
+    suspects = counts.where((F.col("toxic") > 1) & (F.col("toxic") * float(all_clean) > F.col("clean") * float(all_toxic))).orderBy("term").toArrow()
+    clean, toxic = (suspects.column(name).to_numpy().astype(float) for name in ("clean", "toxic"))
+    odds, z = _log_odds(toxic, clean, (clean + toxic) / (all_clean + all_toxic), all_toxic, all_clean)
+    clear = np.flatnonzero((z > least_z) & (odds > LEAST_ODDS))
+    clear = clear[np.argsort(-z[clear], kind="stable")][:MODEL_TERMS]
+    model = ToxicityModel(dict(zip(suspects.column("term").take(pa.array(clear)).to_pylist(), odds[clear].tolist(), strict=True)))
+    if not len(clear):
         return model
-    shares = np.array([row["clean"] + 0.5 for row in clear]) / clean_words
+    shares = (clean[clear] + 0.5) / all_clean
     model.rate = _fit_rate(np.array([*model.scores.values(), NEUTRAL]), np.append(shares, max(0.0, 1 - shares.sum())))
     scores = model.scores
 

@@ -72,3 +72,24 @@ def test_held_out_toxic_texts(spark):
     assert [found[i] for i, _ in labels] == [toxic for _, toxic in labels] and found[600] == found[601] == 0
     assert toxicity.drop_toxic(table, known).columns == table.columns
     assert toxicity.drop_toxic(table, known.limit(0)).count() == 602
+
+
+def _made_up_words(rng, count):
+    return [f"{rng.choice('bcdfgh')}{rng.choice('aeiou')}{rng.choice('klmnp')}{rng.choice('aeiou')}" for _ in range(count)]
+
+
+def test_words_that_begin_like_toxic_ones_are_clean(spark):
+    # Made up for the test: every third text is labelled toxic for one insult.
+    rng = random.Random(5)
+    docs = []
+    for i in range(600):
+        words = _made_up_words(rng, 30)
+        if i % 3 == 0:
+            words[rng.randrange(30)] = rng.choice(["pathetic", "Worthless!", "日本語の文章は馬鹿野郎です"])
+        docs.append((i, " ".join(words)))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in docs], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    asked = ["a path worth taking", "(PATHETIC) indeed", "so worthless", "これは長い前置きのある馬鹿野郎という話", "これは長い前置きのある普通の話"]
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in found] == [0, 1, 1, 1, 0]
+    assert [(passage.first_word, passage.last_word) for passage in found[1].passages] == [(0, 0)]
