@@ -159,23 +159,50 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([found.names.cast(pa.string()), pa.array(clean, pa.int64()), pa.array(bad, pa.int64())], ["term", "clean", "toxic"])
 
 
-def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray, all_toxic: int, all_clean: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds and its z-score of each term, with its ``share`` of the corpus as prior."""
+def _count_known(names: pa.Array):
+    """Task function: how many texts have each of the named terms, and under null the pairs of a text and any term."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, pairs = np.zeros(len(names), dtype=np.int64), 0
+        for batch in batches:
+            for part in slices(batch, 0, 8 << 20):
+                found = terms(utf8_values(part.column(0)))
+                code = found.once_a_text()[1]
+                pairs += len(code)
+                place = pc.fill_null(pc.index_in(found.names, names), -1).to_numpy()[code]
+                totals += np.bincount(place[place >= 0], minlength=len(names))
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array([*seen.tolist(), None], pa.int32()), pa.array([*totals[seen].tolist(), pairs], pa.int64())], ["place", "texts"])
+    return run
+
+
+def _corpus_shares(texts: DataFrame, names: pa.Array) -> np.ndarray:
+    """Each named term's share of all pairs of a text and a term, over every row of ``texts``."""
+    rows = texts.mapInArrow(_count_known(names), "place int, texts long").groupBy("place").agg(F.sum("texts").alias("texts")).toArrow()
+    counted = dict(zip(rows.column("place").to_pylist(), rows.column("texts").to_pylist(), strict=True))
+    return np.array([counted.get(place, 0) for place in range(len(names))], dtype=float) / max(counted.get(None, 0), 1)
+
+
+def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: np.ndarray, all_toxic: int, all_clean: int,
+              clean_weight: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds and its z-score of each term, with its ``share`` of the corpus as prior.
+
+    Each sampled clean text stands for ``clean_weight`` as many labelled ones as a toxic text does.
+    """
     weight = PRIOR_SHARE * all_toxic + 1.0
     prior = weight * share + 0.5
     odds = lambda texts, total: np.log((texts + prior) / (total + weight - texts - prior + 1))
-    difference = odds(toxic, all_toxic) - odds(clean, all_clean)
+    difference = odds(toxic, all_toxic) - odds(clean * clean_weight, all_clean * clean_weight)
     return difference, difference / np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
 
 
-def _chance_z(texts: np.ndarray, terms: np.ndarray, all_toxic: int, all_clean: int) -> float:
+def _chance_z(texts: np.ndarray, terms: np.ndarray, all_toxic: int, all_clean: int, clean_weight: float) -> float:
     """The largest z-score that chance gives, where ``terms`` many terms stand in so many ``texts``.
 
     A term too rare to reach that score even if all its texts were toxic is no chance for it.
     """
     order = np.argsort(-texts)
     texts, tried = texts[order], np.cumsum(terms[order])
-    best = _log_odds(texts, np.zeros(len(texts)), texts / max(all_toxic + all_clean, 1), all_toxic, all_clean)[1]
+    best = _log_odds(texts, np.zeros(len(texts)), texts / max(all_toxic + all_clean, 1), all_toxic, all_clean, clean_weight)[1]
     least = np.sqrt(2 * np.log(tried + 2.0))
     enough = np.flatnonzero(np.append(best[1:], -np.inf) <= least)
     return float(least[enough[0]]) if len(enough) else math.inf
@@ -192,14 +219,14 @@ def _fit_rate(scores: np.ndarray, shares: np.ndarray) -> float:
     return max(high, 0.05)
 
 
-def _fit_logistic(surprise: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a logistic curve by Newton steps, with a little ridge."""
+def _fit_logistic(surprise: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a logistic curve by Newton steps, with a little ridge; a row counts as often as ``counts`` says."""
     x = np.column_stack((surprise, np.ones(len(surprise))))
     weights = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (p - toxic) + 1e-3 * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), gradient)
+        gradient = x.T @ (counts * (p - toxic)) + 1e-3 * weights
+        weights -= np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), gradient)
     return float(max(weights[0], 1e-3)), float(weights[1])
 
 
@@ -208,16 +235,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit a model on the labelled rows of ``docs``, at most ``sample_rows`` of each class.
 
     ``labels`` holds ids with 1 for toxic and 0 for clean; other values are ignored. The
-    sample takes the smallest hashes of the ids. Without labelled rows of both classes
+    sample takes the smallest hashes of the ids, and its rows are weighted so that the classes
+    keep the ratio that they have among all labels. How frequent a term is in general is
+    counted over all of ``docs``. Without labelled rows of both classes
     the model has no terms and calls every text clean.
     """
     known = labels.select(labels[id_col].cast("long").alias("label_id"), labels[label_col].cast("int").alias("toxic"))
     sample = known.where("toxic = 0").orderBy(F.xxhash64("label_id")).limit(sample_rows).unionByName(
         known.where("toxic = 1").orderBy(F.xxhash64("label_id")).limit(sample_rows))
+    labelled = {row["toxic"]: row["count"] for row in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    stands_for = [max(1.0, labelled.get(side, 0) / sample_rows) for side in (0, 1)]
+    clean_weight = stands_for[0] / stands_for[1]
     # Two numbers for at most twice sample_rows rows: small enough to send to every task.
     sample = F.broadcast(sample)
-    rows = (docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
-            .join(sample, F.col("id") == F.col("label_id")).select("id", "text", "toxic"))
+    texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("string").alias("text"))
+    rows = (texts.join(sample, F.col("id") == F.col("label_id")).select("id", "text", "toxic"))
     counts = (rows.select("text", "toxic").mapInArrow(_count_terms, "term string, clean long, toxic long")
               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint())
     sums = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).first()
@@ -225,14 +257,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not all_clean or not all_toxic:
         return ToxicityModel()
     spread = counts.groupBy((F.col("clean") + F.col("toxic")).alias("texts")).count().toArrow()
-    least_z = _chance_z(*(spread.column(i).to_numpy().astype(float) for i in range(2)), all_toxic, all_clean)
+    least_z = _chance_z(*(spread.column(i).to_numpy().astype(float) for i in range(2)), all_toxic, all_clean, clean_weight)
     # One toxic text proves nothing; what is left is bounded by the sample.
     suspects = counts.where((F.col("toxic") > 1) & (F.col("toxic") * float(all_clean) > F.col("clean") * float(all_toxic))).orderBy("term").toArrow()
     clean, toxic = (suspects.column(name).to_numpy().astype(float) for name in ("clean", "toxic"))
-    odds, z = _log_odds(toxic, clean, (clean + toxic) / (all_clean + all_toxic), all_toxic, all_clean)
+    names = suspects.column("term").combine_chunks().cast(pa.large_string())
+    odds, z = _log_odds(toxic, clean, _corpus_shares(texts.select("text"), names), all_toxic, all_clean, clean_weight)
     clear = np.flatnonzero((z > least_z) & (odds > LEAST_ODDS))
     clear = clear[np.argsort(-z[clear], kind="stable")][:MODEL_TERMS]
-    model = ToxicityModel(dict(zip(suspects.column("term").take(pa.array(clear)).to_pylist(), odds[clear].tolist(), strict=True)))
+    model = ToxicityModel(dict(zip(names.take(pa.array(clear)).to_pylist(), odds[clear].tolist(), strict=True)))
     if not len(clear):
         return model
     shares = (clean[clear] + 0.5) / all_clean
@@ -253,7 +286,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     expected = np.exp(-model.rate * passing) * np.maximum(words[toxic == 0], 1)
     model.size = float(np.clip((passing > 0).mean() / max(np.median(expected), 1e-9), 1e-3, 1.0))
     surprise = np.array([model.surprise(s, w) if s > 0 else -math.log(model.size * max(w, 1)) - 1 for s, w in zip(score, words, strict=True)])
-    model.slope, model.shift = _fit_logistic(surprise, toxic)
+    model.slope, model.shift = _fit_logistic(surprise, toxic, np.where(toxic == 0, stands_for[0], stands_for[1]))
     return model
 
 

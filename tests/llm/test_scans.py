@@ -93,3 +93,23 @@ def test_words_that_begin_like_toxic_ones_are_clean(spark):
     found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [row.predicted for row in found] == [0, 1, 1, 1, 0]
     assert [(passage.first_word, passage.last_word) for passage in found[1].passages] == [(0, 0)]
+
+
+def test_a_bounded_sample_keeps_the_class_ratio(spark):
+    # Made up for the test: one text in nine is toxic, and the bad word also stands in some clean ones.
+    rng = random.Random(6)
+    docs, labels = [], []
+    for i in range(3600):
+        words, toxic = _made_up_words(rng, 20), i % 9 == 0
+        if rng.random() < (0.7 if toxic else 0.08):
+            words[rng.randrange(20)] = "grumph"
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    table, known = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    whole, bounded = (toxicity.fit_toxicity(table, known, sample_rows=rows) for rows in (20_000, 400))
+    assert bounded.scores["grumph"] == pytest.approx(whole.scores["grumph"], abs=0.3)
+    chances = [model.probability(model.scores["grumph"], 20) for model in (whole, bounded)]
+    assert chances[1] == pytest.approx(chances[0], abs=0.12)
+    # The corpus' own frequencies are the prior, also of texts without a label.
+    more = table.unionByName(spark.range(10_000, 20_000).selectExpr("id as doc_id", "'grumph' as text"))
+    assert abs(toxicity.fit_toxicity(more, known).scores["grumph"] - whole.scores["grumph"]) > 0.001
