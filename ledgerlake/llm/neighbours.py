@@ -28,8 +28,9 @@ from ledgerlake.session import shared_root
 TREES = 6
 LEAF_ROWS = 512
 #: Share of all trees' leaves that a query visits. Vectors without any clusters need this
-#: much for nine in ten neighbours; clustered ones need far less.
-VISIT_SHARE = 0.14
+#: much for nine in ten neighbours, most of all in small tables with few leaves; clustered
+#: ones need far less.
+VISIT_SHARE = 0.2
 #: Most vectors that the splits are fitted on.
 SAMPLE_ROWS = 20_000
 MOST_DEPTH = 16

@@ -48,6 +48,17 @@ def test_neighbours_of_few_rows_are_exact(spark):
     assert neighbours.nearest_neighbours(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_neighbours_over_several_leaves_are_nine_in_ten(spark):
+    vectors = np.random.default_rng(3).standard_normal((1500, 64))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(row.query_id, row.vec_id) for row in neighbours.nearest_neighbours(rows, rows.where("vec_id % 5 = 0")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -1)
+    nearest = {(query, int(i)) for query in range(0, 1500, 5) for i in np.argsort(-scores[query])[:5]}
+    assert len(found & nearest) >= 0.9 * len(nearest)
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(1)
     docs = [(i, " ".join(["w"] * rng.randrange(1, 50)), rng.choice(["a", "a", "a", "b", "c", None]), 1) for i in range(3000)] + [(3000, None, "a", 1), (3001, "", None, 1)]
