@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import capture_index, exact_dedup, licence_scan, neighbours, packing, passages, secret_scan, simhash, source_mixing, toxicity
+from ledgerlake.llm import balanced_packing, capture_index, exact_dedup, licence_scan, neighbours, packing, passages, secret_scan, simhash, source_mixing, toxicity
 from ledgerlake.session import run_folder
 
 
@@ -56,6 +56,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"))
 
 
+def balanced_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in full sequences of about equal training cost."""
+    return balanced_packing.pack_balanced(_table(spark, folder, "documents"))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
