@@ -45,7 +45,7 @@ class WordEndTokenizer:
 
     PLAIN = r"^[!-~\x{A1}-\x{12F}\x{131}-\x{17F}]*$"
     # The vocabulary's own word pattern, white space left out.
-    WORD = r"('s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\pL\pN]+)"
+    WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\pL\pN]+"
 
     def __init__(self, path: str):
         self._whole = Tokenizer.from_file(path)
@@ -70,8 +70,9 @@ class WordEndTokenizer:
         plain = pc.match_substring_regex(words, self.PLAIN)
         if self._special:
             plain = pc.and_not(plain, pc.match_substring_regex(words, self._special))
-        marked = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(plain, words, "")), pattern=self.WORD, replacement="\\1\0")
-        ids = np.array(self._words.encode_ordinary("\1".join(marked.to_pylist())), dtype=np.uint32)
+        marked = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(plain, words, "")), pattern=self.WORD, replacement="\\0\0")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(marked)], marked), pa.scalar("\1", marked.type))[0].as_py()
+        ids = np.array(self._words.encode_ordinary(joined), dtype=np.uint32)
         between = np.flatnonzero(ids == self._between)
         sizes = np.diff(np.concatenate(([-1], between, [len(ids)]))) - 1
         ids = np.delete(ids, between)
