@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import is_valid_month
+from ledgerlake.operators.history import month_key, month_number
 
 WHOLE_NUMBERS = {"Claim_Number": "bigint", "Policy_Number": "bigint", "Qty": "int", "Currency_ID": "int"}
 
@@ -78,3 +79,29 @@ def claim_ledger_reconciliation(payments: DataFrame, ledger: DataFrame) -> DataF
             .agg(F.count_if("is_payment").alias("payments"), F.sum("paid").alias("paid_total"),
                  F.count_if(~F.col("is_payment")).alias("ledger_entries"), F.sum("booked").alias("booked_total"))
             .withColumn("found_in", F.when(F.col("payments") == 0, "ledger").when(F.col("ledger_entries") == 0, "payments").otherwise("both")))
+
+
+def claims_development(payments: DataFrame) -> DataFrame:
+    """What was paid on the claims of each origin month after 0, 1, 2 and more months.
+
+    ``payments`` are cleansed; paid ones with a claim and a month count. A claim belongs to the
+    month of its first payment, within its currency. Each development up to the latest month of
+    all payments has a row, with the running number and sum of payments.
+    """
+    paid = payments.where("Payment_Status = 'PAID' AND Claim_Number IS NOT NULL AND Process_Month IS NOT NULL")
+    # Payments of a claim in one month are summed before its months meet.
+    monthly = (paid.groupBy(F.col("Currency_ID").alias("currency_id"), "Claim_Number", month_number(F.col("Process_Month")).alias("month"))
+               .agg(F.count(F.lit(1)).alias("payments"), F.sum("Paid_Amount").alias("paid")))
+    origin = F.min("month").over(Window.partitionBy("currency_id", "Claim_Number"))
+    cells = (monthly.withColumn("origin", origin).groupBy("currency_id", "origin", "month")
+             .agg(F.count_if(F.col("month") == F.col("origin")).alias("claims"), F.sum("payments").alias("payments"), F.sum("paid").alias("paid")))
+    # From here on one row per currency and pair of months.
+    latest = F.max("month").over(Window.partitionBy())
+    triangle = (cells.withColumn("latest", latest).where("month = origin")
+                .select("currency_id", "origin", "claims", F.explode(F.sequence("origin", "latest")).alias("month")))
+    so_far = Window.partitionBy("t.currency_id", "t.origin").orderBy("t.month").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col("t.currency_id").eqNullSafe(F.col("c.currency_id")) & (F.col("t.origin") == F.col("c.origin")) & (F.col("t.month") == F.col("c.month"))
+    return triangle.alias("t").join(cells.alias("c"), same, "left").select(
+        "t.currency_id", month_key(F.col("t.origin")).alias("origin_month"), (F.col("t.month") - F.col("t.origin")).cast("int").alias("development"),
+        "t.claims", F.sum(F.coalesce("c.payments", F.lit(0))).over(so_far).alias("payments"),
+        F.sum("c.paid").over(so_far).cast("decimal(28,2)").alias("paid_to_date"))

@@ -222,3 +222,15 @@ def in_force_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracts in force per month and type, and how many of them have ledger entries."""
     raw = RawTables(spark, source_dir)
     return history.contracts_in_force_by_month(raw.transactions, _dimension(raw))
+
+
+def interval_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a contract was in force but had no ledger entry, as unbroken runs."""
+    raw = RawTables(spark, source_dir)
+    return history.contract_interval_gaps(raw.transactions, raw.contracts, raw.special_contracts)
+
+
+def validity_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each contract had which type, dates and partner."""
+    snapshots = [read_table(spark, source_dir, f"{name}_snapshots") for name in ("contract", "special_contract", "partner")]
+    return history.contract_validity_periods(*snapshots)

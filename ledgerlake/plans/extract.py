@@ -29,7 +29,7 @@ from ledgerlake.functions.schema import conform_schema, text_schema
 from ledgerlake.session import run_folder, shared_root
 from ledgerlake.sinks.lake import refresh_table
 from ledgerlake.sources.catalog import declared_columns
-from ledgerlake.sources.files import read_files
+from ledgerlake.sources.files import read_checked_lines, read_files
 from ledgerlake.tables import CATALOG, CLAIM_PAYMENTS_RESULT, PRODUCTS, read_table, table_path
 
 SNAPSHOT_LABELS = ("year", "month", "day", "snapshot_id")
@@ -141,6 +141,33 @@ def ingest_files(spark: SparkSession, path: str, file_format: str, schema: T.Str
     return extract_to_raw(read_files(spark, path, file_format, schema, options), raw_root, table, run_time)
 
 
+class LostLinesError(RuntimeError):
+    """Sound and broken lines together are not the lines that were read."""
+
+
+def land_checked_lines(spark: SparkSession, path: str, schema: T.StructType, raw_root: str, table: str, run_time: datetime,
+                       separator: str = ",") -> DataFrame:
+    """Land delimited text files: sound lines as the run's snapshot and latest copy, broken ones in quarantine.
+
+    Every line is parsed once, into the run's landing table, which is returned: the declared
+    columns, ``source_file`` and, for broken lines, ``broken_line`` (see
+    :func:`ledgerlake.sources.files.read_checked_lines`). The quarantine keeps each run's broken
+    lines with their files. Raises :class:`LostLinesError` unless both sides add up.
+    """
+    run = snapshot_labels(run_time)["snapshot_id"]
+    landing, quarantine = (f"{raw_root.rstrip('/')}/{layer}/{table}/{run}" for layer in ("landing", "quarantine"))
+    refresh_table(read_checked_lines(spark, path, schema, separator), landing)
+    landed = spark.read.parquet(landing)
+    latest = extract_to_raw(landed.where("broken_line IS NULL").drop("broken_line"), raw_root, table, run_time)
+    refresh_table(landed.where("broken_line IS NOT NULL").select("source_file", "broken_line"), quarantine)
+    header = separator.join(schema.fieldNames()).lower()
+    read = spark.read.text(path).where(F.lower("value") != header).count()
+    kept = latest.count(), spark.read.parquet(quarantine).count()
+    if sum(kept) != read:
+        raise LostLinesError(f"{read} lines read from {path}, but {kept[0]} sound and {kept[1]} broken ones kept")
+    return landed
+
+
 # ---------------------------------------------------------------- result sets stored as files
 
 def read_result_as_text(spark: SparkSession, path: str) -> DataFrame:

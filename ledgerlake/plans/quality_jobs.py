@@ -185,3 +185,8 @@ def reconcile_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables(spark, source_dir)
     ledger = lake.latest_batch_per_month(with_delivery_day(raw.transactions), "process_month", DELIVERY_DAY)
     return claims.claim_ledger_reconciliation(claims.cleanse_claim_payments(raw.claim_payments_result), ledger)
+
+
+def claims_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims development: payments on each origin month's claims, month by month."""
+    return claims.claims_development(claims.cleanse_claim_payments(RawTables(spark, source_dir).claim_payments_result))

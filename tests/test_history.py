@@ -15,6 +15,9 @@ from tests.helpers import assert_same_rows, normalized, scale_dir
 JOBS = {
     "contract_dimension_history": analytics.contract_history,
     "contracts_in_force_by_month": analytics.in_force_by_month,
+    "contract_interval_gaps": analytics.interval_gaps,
+    "contract_validity_periods": analytics.validity_periods,
+    "claims_development_by_month": quality_jobs.claims_triangle,
     "cleanse_claim_payments": quality_jobs.cleanse_claims,
     "claim_ledger_reconciliation": quality_jobs.reconcile_claims,
 }
