@@ -26,7 +26,7 @@ from ledgerlake.plans.quality_jobs import validation_run
 from ledgerlake.plans.stage import DELIVERY_DAY, stage_deliveries, with_delivery_day
 from ledgerlake.session import run_folder
 from ledgerlake.sinks import lake, warehouse
-from ledgerlake.tables import RawTables
+from ledgerlake.tables import CONTRACT_KEY, RawTables
 
 
 def _suffix(root: str) -> str:
@@ -158,6 +158,41 @@ def product_month_view(spark: SparkSession, source_dir: str,
     return lake.reporting_view(spark, view_name, query)
 
 
+#: Totals of the fact at every selection of month, account and contract type. Rows are summed per
+#: contract first, so that the eight levels are built from far fewer rows.
+TOTALS_BY_LEVEL = """
+WITH contracts AS (
+    SELECT process_month, account_code, contract_type, struct({key}) AS contract, count(*) AS fact_rows,
+        sum(amount_tech) AS amount_tech, sum(amount_national) AS amount_national
+    FROM {fact} GROUP BY process_month, account_code, contract_type, {key})
+SELECT CASE WHEN grouping_id() = 7 THEN 'all' ELSE concat_ws(',', CASE WHEN grouping(process_month) = 0 THEN 'process_month' END,
+        CASE WHEN grouping(account_code) = 0 THEN 'account_code' END, CASE WHEN grouping(contract_type) = 0 THEN 'contract_type' END) END AS level,
+    process_month, account_code, contract_type, sum(fact_rows) AS fact_rows, count(DISTINCT contract) AS contracts,
+    CAST(sum(amount_tech) AS decimal(38,2)) AS amount_tech, CAST(sum(amount_national) AS decimal(38,8)) AS amount_national
+FROM contracts GROUP BY CUBE (process_month, account_code, contract_type)"""
+
+
+def publish_totals_view(spark: SparkSession, fact: str, view: str) -> None:
+    """Create or replace a stored view of the fact's totals by level.
+
+    ``fact`` and ``view`` are ``database.table`` names. The view is kept in the catalog, so
+    reporting tools in other sessions open it by name and see the fact as it is then.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {lake.quote_table(view)} AS " + TOTALS_BY_LEVEL.format(fact=lake.quote_table(fact), key=", ".join(CONTRACT_KEY)))
+
+
+def totals_by_level(spark: SparkSession, source_dir: str, database: str = "reporting") -> DataFrame:
+    """Load the fact into a named database and return the stored view of its totals at every level."""
+    raw = RawTables(spark, source_dir)
+    root = run_folder(spark, "reporting")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.quote(database)}")
+    dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
+    load_fact_batches(stored_batch_facts(raw.transactions, raw.accounts, raw.rates, dimension, f"{root}/scratch"),
+                      f"{database}.ledger_fact", f"{root}/fact", f"{root}/batch_fact")
+    publish_totals_view(spark, f"{database}.ledger_fact", f"{database}.totals_by_level")
+    return spark.table(f"{database}.totals_by_level")
+
+
 def run_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
                   block_on_quality: bool = False) -> DataFrame:
     """Whole layered run: stage batches by month, rebuild analytics, check, load.

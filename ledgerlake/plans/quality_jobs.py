@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.fs import HadoopFs
 from ledgerlake.functions.schema import conform_schema, conversion_failures
+from ledgerlake.joblog import JobLog
 from ledgerlake.operators import claims, quality
 from ledgerlake.plans.stage import DELIVERY_DAY, with_delivery_day
 from ledgerlake.session import run_folder
@@ -190,3 +191,46 @@ def reconcile_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 def claims_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims development: payments on each origin month's claims, month by month."""
     return claims.claims_development(claims.cleanse_claim_payments(RawTables(spark, source_dir).claim_payments_result))
+
+
+def publish_validated_claims(spark: SparkSession, payments: DataFrame, root: str, table: str, max_quarantined_share: float = 0.03) -> DataFrame:
+    """Land, cleanse and check claim payments, and publish the months that are clean enough.
+
+    Below ``root``: the text as it came (``landed``), rows with unreadable columns
+    (``quarantined``, with their original text), each month's counts and verdict (``verdicts``),
+    the published rows by month (``published``, queryable as ``table``) and one JSON record per
+    step (``runs``). A month passes if at most ``max_quarantined_share`` of its rows are
+    quarantined; its clean rows then replace what was published for it. Other months keep what
+    they had. Rows without a month are never published. Returns the published table.
+    """
+    log = JobLog(spark, f"{root}/runs")
+    with log.job("land", target="landed") as record:
+        lake.refresh_table(payments, f"{root}/landed")
+        landed = spark.read.schema(payments.schema).parquet(f"{root}/landed")
+        record["rows"] = landed.count()
+    with log.job("cleanse", "landed", "cleansed") as record:
+        cleansed = claims.cleanse_claim_payments(landed.select("*", F.struct(*landed.columns).alias("_text")))
+        lake.refresh_table(cleansed, f"{root}/cleansed")
+        cleansed = spark.read.parquet(f"{root}/cleansed").withColumn("_clean", F.size("unreadable") == 0)
+        record["rows"] = cleansed.count()
+    with log.job("quarantine", "cleansed", "quarantined") as record:
+        lake.refresh_table(cleansed.where("NOT _clean").select("_text.*", "unreadable"), f"{root}/quarantined")
+        record["rows"] = spark.read.parquet(f"{root}/quarantined").count()
+    with log.job("judge", "cleansed", "verdicts") as record:
+        counts = cleansed.groupBy("Process_Month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_clean")).alias("quarantined"))
+        passed = F.col("Process_Month").isNotNull() & (F.col("quarantined") / F.col("rows") <= max_quarantined_share)
+        lake.refresh_table(counts.withColumn("passed", passed), f"{root}/verdicts")
+        verdicts = spark.read.parquet(f"{root}/verdicts")
+        record["rows"] = verdicts.count()
+    with log.job("publish", "cleansed", "published") as record:
+        months = F.broadcast(verdicts.where("passed").select("Process_Month"))  # one row per calendar month
+        rows = cleansed.where("_clean").join(months, "Process_Month", "left_semi").select(*payments.columns)
+        lake.write_months(rows, f"{root}/published", "Process_Month")
+        lake.register_table(spark, table, f"{root}/published", lake.monthly_schema(rows.schema), lake.PARTITION_COLUMNS)
+        record["rows"] = rows.count()
+    return spark.table(table).select(*payments.columns)
+
+
+def validated_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first whole run for claim payments: months with too many unreadable rows are held back."""
+    return publish_validated_claims(spark, RawTables(spark, source_dir).claim_payments_result, run_folder(spark, "validated-claims"), "validated_claim_payments")

@@ -8,13 +8,16 @@ extraction-day batches; applying them in order is computed as one net write.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.periods import utc_day
 from ledgerlake.functions.schema import conform_schema
+from ledgerlake.operators import activity
 from ledgerlake.plans.extract import extract_to_raw
 from ledgerlake.session import run_folder
 from ledgerlake.sinks import lake
@@ -39,6 +42,29 @@ def stage_deliveries(transactions: DataFrame, stage_path: str, ledger_path: str
                                        "process_month", DELIVERY_DAY, ledger_path=ledger_path)
 
 
+def redelivered_months(transactions: DataFrame) -> list[int]:
+    """Months that were delivered on more than one extraction day."""
+    days = with_delivery_day(transactions).groupBy("process_month").agg(F.count_distinct(DELIVERY_DAY).alias("days"))
+    return sorted(row[0] for row in days.where("days > 1").select("process_month").collect())  # bounded by the calendar
+
+
+def replace_extracted_months(extract: Callable[[list[int]], DataFrame], months: list[int], path: str, month_column: str,
+                             schema: T.StructType) -> None:
+    """Extract only ``months`` from the source and replace just these in a monthly table.
+
+    ``extract`` returns the text result of the procedure calls for the months it is given (see
+    :func:`ledgerlake.sources.procedure.read_procedure`). The result is stored before it is typed
+    as ``schema`` and checked, so each call runs once.
+    """
+    if not months:
+        return
+    source = extract(months)
+    landing = f"{run_folder(source.sparkSession, 'extracted-months')}/result"
+    lake.refresh_table(source, landing)
+    declared = [(field.name, field.dataType.simpleString()) for field in schema.fields]
+    lake.write_months(conform_schema(source.sparkSession.read.parquet(landing), declared, strict=True), path, month_column)
+
+
 def copy_rates_to_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the exchange rates whole as ``rates`` and return the staged table."""
     root = run_folder(spark, "stage")
@@ -109,3 +135,17 @@ def stage_typed_claims_by_month(spark: SparkSession, source_dir: str) -> DataFra
     path = f"{run_folder(spark, 'stage')}/claim_payments"
     lake.write_months(typed, path, "Process_Month")
     return lake.read_months(spark, path, typed.schema)
+
+
+def store_month_summaries(transactions: DataFrame, path: str) -> DataFrame:
+    """Replace the stored summaries of the months in ``transactions``; returns those of all months."""
+    summaries = activity.month_summaries(transactions)
+    lake.write_months(summaries, path, "process_month")
+    return lake.read_months(transactions.sparkSession, path, summaries.schema)
+
+
+def trailing_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts and balances of the twelve months up to each month, from stored monthly summaries."""
+    ledger = with_delivery_day(RawTables(spark, source_dir).transactions)
+    newest = lake.latest_batch_per_month(ledger, "process_month", DELIVERY_DAY)
+    return activity.trailing_activity(store_month_summaries(newest, f"{run_folder(spark, 'monitoring')}/month_summaries"))

@@ -3,10 +3,14 @@
 A procedure call cannot be split, so parallelism comes from several calls
 (for example one per month): each call is one input partition, executed by a
 task that opens its own DB-API connection, runs the call and streams the rows
-in ``fetchmany`` batches. Every value arrives as nullable text, as a result
+in ``fetchmany`` batches, which reach Spark as Arrow batches. Every value arrives as nullable text, as a result
 set fetched column by column would; typing happens afterwards against the
 catalog (:func:`ledgerlake.functions.schema.conform_schema`).
 
+Where a procedure takes a value, such as a month, the calls given decide what the source is
+asked for; filters on the result run in Spark. (Spark keeps a Python source's pushed filters
+per table, not per query, so two reads of one source would get each other's calls.)
+
 A failed task is retried by Spark and repeats its call, so the procedures
 must be read-only. The connection factory is pickled to the executors, so
 the modules it uses must be importable there.
@@ -18,6 +22,7 @@ import json
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +43,14 @@ class _ProcedureReader(DataSourceReader):
         self.connect = connect
         self.calls = json.loads(options["calls"])
         self.fetch_size = int(options.get("fetch_size", "10000"))
-        self.width = len(schema.fields)
+        self.names = schema.fieldNames()
 
     def partitions(self) -> list[CallPartition]:
         return [CallPartition(i, call) for i, call in enumerate(self.calls)]
 
-    def read(self, partition: CallPartition) -> Iterator[tuple]:
+    def read(self, partition: CallPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark reads once even where there is no call
+            return
         conn = self.connect()
         try:
             cursor = conn.cursor()
@@ -52,11 +59,10 @@ class _ProcedureReader(DataSourceReader):
                 batch = cursor.fetchmany(self.fetch_size)
                 if not batch:
                     break
-                for row in batch:
-                    if len(row) != self.width:
-                        raise ValueError(f"call {partition.statement!r} returned {len(row)} columns, "
-                                         f"expected {self.width}")
-                    yield tuple(None if v is None else str(v) for v in row)
+                if len(batch[0]) != len(self.names):
+                    raise ValueError(f"call {partition.statement!r} returned {len(batch[0])} columns, expected {len(self.names)}")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([None if v is None else str(v) for v in column], pa.string()) for column in zip(*batch)], self.names)
         finally:
             conn.close()
 
