@@ -17,8 +17,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from ledgerlake.llm.text import utf8_values
+from ledgerlake.llm.text import slices, utf8_values
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 TABLE_BYTES = 48 << 20
@@ -27,8 +28,14 @@ FAN_OUT = 16
 _CLASSES = "text_sha256 string, keep_id long, group_size long"
 _PARTIAL = "digest binary, content binary, chars long, keep_id long, group_size long"
 
-# One class of equal texts: digest, content, code points and id of the row that stays, rows.
-Entry = tuple[bytes, bytes, int, int, int]
+# One class of equal texts: digest, content, code points and id of the row that stays, rows;
+# and, where whole rows are kept, that row.
+Entry = tuple
+
+
+def _precedence(entry: Entry) -> tuple[int, bool, int]:
+    """The longest text stays, then the smallest id; null comes last."""
+    return entry[2], entry[3] is not None, -(entry[3] or 0)
 
 
 class ContentTable:
@@ -46,12 +53,12 @@ class ContentTable:
         if known is None:
             self._slots[at] = entry
             self.used += 1
-            self.bytes += len(entry[1]) + 300
+            self.bytes += len(entry[1]) + sum(map(len, entry[5:])) + 300
             if 3 * self.used > 2 * len(self._slots):
                 self._grow()
         else:
-            longest = max((known[2], -known[3]), (entry[2], -entry[3]))
-            self._slots[at] = (known[0], known[1], longest[0], -longest[1], known[4] + entry[4])
+            stays = max(known, entry, key=_precedence)
+            self._slots[at] = (*known[:2], *stays[2:4], known[4] + entry[4], *stays[5:])
 
     def _find(self, entry: Entry) -> int:
         mask = len(self._slots) - 1
@@ -111,29 +118,30 @@ def _local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     white = WHITE_SPACE.encode()
     table = ContentTable()
     for batch in batches:
-        for start in range(0, batch.num_rows, 512):
-            part = batch.slice(start, 512)
+        for part in slices(batch, 1, 4 << 20):
             for row_id, text, chars in zip(part.column(0).to_pylist(), utf8_values(part.column(1)),
                                            part.column(2).to_pylist(), strict=True):
                 content = text.translate(None, white)
                 table.add((hashlib.sha256(content).digest(), content, chars, row_id, 1))
             if table.bytes > TABLE_BYTES // 2:
-                yield from _to_batches(table, ["digest", "content", "chars", "keep_id", "group_size"])
+                yield from _to_batches(table)
                 table = ContentTable()
-    yield from _to_batches(table, ["digest", "content", "chars", "keep_id", "group_size"])
+    yield from _to_batches(table)
 
 
-def _to_batches(entries: Iterable[Entry], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _to_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
+    names = ["digest", "content", "chars", "keep_id", "group_size"]
+    types = [pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     rows: list[Entry] = []
     size = 0
     for entry in entries:
         rows.append(entry)
         size += len(entry[1])
         if size > 8 << 20:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
             rows, size = [], 0
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
 def _final_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,15 +161,15 @@ def _final_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _class_batch(rows: list[tuple[str, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
-                                      ["text_sha256", "keep_id", "group_size"])
+    digests, ids, sizes = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(digests), pa.array(ids, pa.int64()), pa.array(sizes)], ["text_sha256", "keep_id", "group_size"])
 
 
 def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per distinct text: its SHA-256, the id of the row that stays and the rows it has.
 
     Texts are equal when they agree in everything but white space; null counts as empty.
-    The row with the most code points stays, then the one with the smallest id.
+    The row with the most code points stays, then the one with the smallest id, null last.
     """
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     rows = docs.select(docs[id_col].cast("long").alias("id"), text.alias("text"), F.length(text).cast("long").alias("chars"))
@@ -177,19 +185,71 @@ def text_digest(text: F.Column | str) -> F.Column:
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id that stays for its text, how many rows share it, and whether this row stays.
 
-    Rows that repeat the id and text of the row that stays are all marked as staying.
+    Rows that repeat the id and text of the row that stays are all marked as staying. A null
+    id stays if its text is the longest, or if the class has no other; ``keep_id`` is null then.
     An empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     copies = (text_classes(docs, id_col, text_col).where("group_size > 1")
               .withColumnRenamed("keep_id", "class_keep_id").withColumnRenamed("group_size", "class_size"))
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text_digest(docs[text_col].cast("string")).alias("text_sha256"))
-    keep = F.coalesce("class_keep_id", "doc_id")
+    keep = F.when(F.col("class_size").isNotNull(), F.col("class_keep_id")).otherwise(F.col("doc_id"))
     return rows.join(copies, "text_sha256", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("class_size", F.lit(1).cast("long")).alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"), "text_sha256")
+        keep.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` drops; columns stay as they are."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """One row of each text, with all its columns: that with the most code points, then the smallest id.
+
+    Decided per row, not per id: repeated rows go, other texts under the same id stay, and so
+    do texts without an id. Whole rows go through the merge, so no text is joined again.
+    """
+    id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
+    schema = to_arrow_schema(docs.schema)
+    white = WHITE_SPACE.encode()
+
+    def entry(row: tuple, rows: int) -> Entry:
+        text = row[text_at] or ""
+        content = text.encode("utf-8", "surrogatepass").translate(None, white)
+        return hashlib.sha256(content).digest(), content, len(text), row[id_at], rows, pickle.dumps(row)
+
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = ContentTable()
+        for batch in batches:
+            for part in slices(batch, text_at, 4 << 20):
+                for row in zip(*(column.to_pylist() for column in part.columns), strict=True):
+                    table.add(entry(row, 1))
+                if table.bytes > TABLE_BYTES // 2:
+                    yield from packed(table)
+                    table = ContentTable()
+        yield from packed(table)
+
+    def packed(table: ContentTable) -> Iterator[pa.RecordBatch]:
+        # The content is made again from the row, so every text is sent once.
+        for chunk in _chunks(table, 8 << 20):
+            yield pa.RecordBatch.from_arrays([pa.array([e[0] for e in chunk]), pa.array([e[4] for e in chunk]), pa.array([e[5] for e in chunk])],
+                                             ["digest", "group_size", "row"])
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry(pickle.loads(row), size) for batch in batches for part in slices(batch, 2, 4 << 20)
+                   for size, row in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True))
+        for chunk in _chunks(merge_entries(entries), 8 << 20):
+            columns = zip(*(pickle.loads(e[5]) for e in chunk), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema=schema)
+
+    return (docs.mapInArrow(local, "digest binary, group_size long, row binary")
+            .repartition("digest").mapInArrow(final, docs.schema))
+
+
+def _chunks(entries: Iterable[Entry], most_bytes: int) -> Iterator[list[Entry]]:
+    """Entries with whole rows, in lists of about ``most_bytes``."""
+    chunk: list[Entry] = []
+    size = 0
+    for entry in entries:
+        chunk.append(entry)
+        size += len(entry[5])
+        if size > most_bytes:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk

@@ -48,12 +48,13 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` (as a signed long) of every whole text."""
+    """``doc_id``, the 64-bit ``fingerprint`` (as a signed long) of every whole text, and the text's own ``text_hash``."""
     def scan(ids: list[int], texts: list[bytes]) -> dict[str, list]:
-        values = np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64)
-        return {"doc_id": ids, "fingerprint": values.view(np.int64)}
+        values, hashes = (np.array([f(text) for text in texts], dtype=np.uint64)
+                          for f in (lambda text: fingerprint(text, shingle_words), lambda text: xxhash.xxh64_intdigest(text, SEED)))
+        return {"doc_id": ids, "fingerprint": values.view(np.int64), "text_hash": hashes.view(np.int64)}
 
-    return map_texts(docs, id_col, text_col, "doc_id long, fingerprint long", scan)
+    return map_texts(docs, id_col, text_col, "doc_id long, fingerprint long, text_hash long", scan)
 
 
 def _segments(max_distance: int) -> list[tuple[int, int]]:
@@ -195,28 +196,49 @@ def near_links(prints: DataFrame, max_distance: int = 4, bucket_rows: int = BUCK
     return links.select("a", "b").distinct()
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``group``: all that it is linked to."""
+    distinct = prints.select("fingerprint").distinct().withColumn("node", F.col("fingerprint"))
+    components = connected_components(near_links(distinct, max_distance))
+    return distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Per row: its ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id
     reachable over fingerprints that differ by ``max_distance`` bits or fewer.
 
     Texts without words (null, empty, white space) have fingerprint zero and are linked
-    like any other. Rows with equal ids or texts each get their row. An empty table
+    like any other. Rows with equal ids or texts each get their row. Null ids link texts
+    too, but are a group's ``component_id`` only where it has no other. An empty table
     gives an empty result.
     """
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    components = connected_components(near_links(distinct, max_distance))
-    lowest = (distinct.join(components, "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(lowest, "fingerprint").select(
+    groups = _groups(prints, max_distance)
+    # Grouped by fingerprint first, so that many copies of a text meet as one row.
+    lowest = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")).join(groups, "fingerprint")
+              .groupBy("group").agg(F.min("lowest").alias("component_id")))
+    named = groups.join(lowest, "group").select("fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with only the smallest id of each near-duplicate group; columns stay as they are."""
-    dropped = (near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-               .where("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one text of each near-duplicate group, that of the smallest id (null last).
+
+    Decided per id and text, so other texts under a dropped id stay. Rows that repeat both
+    stay together: drop exact copies first.
+    """
+    shared_root(docs.sparkSession)
+    prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
+    groups = _groups(prints, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    best = (prints.groupBy("fingerprint").agg(first.alias("best")).join(groups, "fingerprint")
+            .groupBy("group").agg(F.min("best").alias("best")))
+    named = groups.join(best, "group").select("fingerprint", "best")
+    stays = F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("text_hash") == F.col("best.text_hash"))
+    dropped = prints.join(named, "fingerprint").where(~stays).select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(text) == dropped["dropped_hash"]), "left_anti")

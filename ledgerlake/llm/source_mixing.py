@@ -54,17 +54,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
 
 
 def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-               weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+               weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0, keys: tuple[F.Column, ...] = ()) -> DataFrame:
     """Per row: its ``size`` in words, its source's ``source_size`` and ``target``, and the
     ``copies`` of it that the mix takes.
 
     The offset of a source depends on its name and ``seed`` only, so reruns agree. A null
     source is a source of its own; empty texts have size 0 and may be taken. Rows that
-    repeat an id are numbered like others. A table without words has targets of 0.
+    repeat an id are numbered like others. A table without words has targets of 0. ``keys``
+    are further columns of ``docs`` to return.
     """
     shared_root(docs.sparkSession)
     sizes = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[source_col].cast("string").alias("source"),
-                        word_count(docs[text_col].cast("string")).alias("size")).checkpoint()
+                        word_count(docs[text_col].cast("string")).alias("size"), *keys).checkpoint()
+    kept = sizes.columns[3:]
     targets = source_targets(sizes, weights, most_copies).select(F.col("source").alias("name"), "source_size", "target")
     # Groups in order of size: sixteen classes to each doubling, then a spread by id.
     group = [F.floor(16 * F.log2(F.col("size") + 1.0)).alias("size_class"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("part")]
@@ -92,17 +94,22 @@ def mix_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     chosen = (placed.groupBy("source").agg(F.array_min(misses)["step"].alias("step"))
               .select(F.col("source").alias("chosen_source"), (F.col("step") / float(OFFSETS)).alias("shift")))
     return (placed.join(chosen, F.col("source").eqNullSafe(F.col("chosen_source")))
-            .select("doc_id", "source", "size", "source_size", "target", passed((first + F.col("shift")) % 1.0).alias("copies")))
+            .select("doc_id", "source", "size", "source_size", "target", passed((first + F.col("shift")) % 1.0).alias("copies"), *kept))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
-    """The mixed table: each row of ``docs`` as often as the mix takes it, with its own columns."""
-    copies = (mix_copies(docs, id_col, text_col, source_col, weights, most_copies, seed).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")))
-    copy = "copy"
-    while copy in docs.columns:
-        copy += "_"
-    return (docs.join(copies, docs[id_col] == copies["mixed_id"])
-            .select(*(docs[name] for name in docs.columns), F.explode(F.sequence(F.lit(1), copies["mixed_copies"])).alias(copy))
-            .drop(copy))
+    """The mixed table: each row of ``docs`` as often as the mix takes it, with its own columns.
+
+    Rows equal in id, text and source are one row here, taken as often as all of them are.
+    """
+    # Two hashes of 64 bits tell rows apart, nulls included.
+    values = [column for name in (id_col, text_col, source_col) for column in (docs[name], docs[name].isNull())]
+    names = ("_row_a", "_row_b", "_copies")
+    while set(names) & set(docs.columns):
+        names = tuple(f"_{name}" for name in names)
+    keys = tuple(F.xxhash64(F.lit(number), *values).alias(name) for number, name in enumerate(names[:2]))
+    copies = (mix_copies(docs, id_col, text_col, source_col, weights, most_copies, seed, keys).where("copies > 0")
+              .groupBy(*names[:2]).agg(F.sum("copies").alias(names[2])))
+    return (docs.select("*", *keys).dropDuplicates(list(names[:2])).join(copies, list(names[:2]))
+            .withColumn(names[2], F.explode(F.sequence(F.lit(1).cast("long"), F.col(names[2])))).select(*docs.columns))

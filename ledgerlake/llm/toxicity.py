@@ -309,7 +309,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows a model fitted on ``labels`` predicts to be toxic; columns stay as they are."""
-    toxic = (score_toxicity(docs, fit_toxicity(docs, labels, id_col, text_col), id_col, text_col)
-             .where("predicted = 1").select(F.col("doc_id").alias("toxic_id")))
-    return docs.join(toxic, docs[id_col] == toxic["toxic_id"], "left_anti")
+    """``docs`` without the rows a model fitted on ``labels`` predicts to be toxic; columns stay as they are.
+
+    Each row is judged by its own text in the task that reads it, whatever its id.
+    """
+    model = fit_toxicity(docs, labels, id_col, text_col)
+    at = docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, at, 2 << 20):
+                found = _segments_of(utf8_values(part.column(at)), model.scores)
+                yield part.filter(pa.array([model.probability(max((score for *_, score in segments), default=0.0), words) < 0.5 for words, segments in found]))
+
+    return docs.mapInArrow(clean, docs.schema)

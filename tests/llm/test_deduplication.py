@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerlake.llm import exact_dedup, passages, simhash
+from ledgerlake.llm import exact_dedup, passages, simhash, source_mixing, toxicity
 from ledgerlake.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, keep_id long, bucket string"
@@ -74,3 +74,43 @@ def test_empty_table(spark):
     for operator in (exact_dedup.exact_duplicates, exact_dedup.drop_exact_duplicates, simhash.near_duplicates,
                      simhash.keep_one_per_group, passages.shared_passages):
         assert operator(empty).count() == 0
+
+
+# Made-up rows whose ids say little: repeated, shared by different texts, or missing.
+LOOSE = [(1, "a b"), (1, "a b"), (2, "x y"), (2, "a b"), (None, "no id"), (None, "no id"), (None, "x  y"), (None, None), (3, ""), (4, "zz")]
+
+
+@pytest.fixture()
+def loose(spark):
+    return spark.createDataFrame([(i, text, "s" if i else None, "extra") for i, text in LOOSE], "doc_id long, text string, source string, copies string")
+
+
+def test_every_stage_keeps_one_row_of_each_text(loose):
+    once = exact_dedup.drop_exact_duplicates(loose)
+    assert once.schema == loose.schema
+    assert sorted(map(repr, ((row.doc_id, row.text) for row in once.collect()))) == sorted(map(repr, [(1, "a b"), (None, "x  y"), (None, "no id"), (3, ""), (4, "zz")]))
+    near = simhash.keep_one_per_group(once.unionByName(loose.where("text = 'zz'").selectExpr("9L AS doc_id", "'ZZ' AS text", "source", "copies")))
+    assert {row.text for row in near.collect()} == {"a b", "x  y", "no id", "", "zz"} and near.count() == 5
+
+
+def test_rows_without_ids_are_grouped(loose):
+    rows = {(row.doc_id, row.keep_id, row.group_size, row.kept) for row in exact_dedup.exact_duplicates(loose).collect()}
+    assert rows == {(1, 1, 3, True), (2, 1, 3, False), (2, None, 2, False), (None, None, 2, True), (None, 3, 2, False), (3, 3, 2, True), (4, 4, 1, True)}
+    near = [(row.doc_id, row.component_id) for row in simhash.near_duplicates(loose).collect()]
+    assert len(near) == len(LOOSE) and near.count((None, None)) == 2 and (None, 2) in near and (None, 3) in near
+
+
+def test_mixing_takes_rows_as_often_as_counted(loose):
+    taken = source_mixing.mix_copies(loose).agg({"copies": "sum"}).first()[0]
+    mixed = source_mixing.mix_sources(loose)
+    assert mixed.columns == loose.columns and mixed.count() == taken
+
+
+def test_toxic_rows_go_whatever_their_id(spark):
+    """Labelled texts made up of harmless stand-in words."""
+    texts = [f"{'vile ' * 3 if i % 3 == 0 else 'fine '}word{i % 7} and more" for i in range(300)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    extra = spark.createDataFrame([(None, "vile vile vile"), (None, "fine"), (1, "vile vile vile"), (None, None)], "doc_id long, text string")
+    kept = [row.text for row in toxicity.drop_toxic(docs.unionByName(extra), labels).collect()]
+    assert sorted(kept, key=str) == sorted([text for text in texts if "vile" not in text] + ["fine", None], key=str)
