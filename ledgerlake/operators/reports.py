@@ -17,7 +17,7 @@ from ledgerlake.functions.periods import (
 )
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.star import (
-    DEFAULT_RULES, FactRules, allowed_accounts, contract_totals, uses_current_key,
+    DEFAULT_RULES, FactRules, allowed_accounts, contract_sums, contract_totals, fact_amounts, uses_current_key,
 )
 from ledgerlake.tables import CONTRACT_KEY
 
@@ -215,19 +215,19 @@ def currency_exposure_by_month(eligible: DataFrame) -> DataFrame:
 
 def fact_reconciliation_by_month(transactions: DataFrame, summary: DataFrame,
                                  dimension: DataFrame) -> DataFrame:
-    """Technical amount per month through input, summary and fact."""
-    def stage(df: DataFrame, prefix: str, rows: str = "count(1)") -> DataFrame:
-        return df.groupBy("process_month").agg(
-            F.expr(rows).alias(f"{prefix}_rows"), F.sum("amount_tech").alias(f"{prefix}_tech"))
-
-    fact = contract_totals(summary, dimension, "process_month")
-    joined = (stage(transactions, "input")
-              .join(stage(summary, "summary"), "process_month", "left")
-              .join(stage(fact, "fact", "sum(fact_rows)"), "process_month", "left"))
-    return joined.select(
-        "process_month", "input_rows", "input_tech",
-        F.coalesce("summary_rows", F.lit(0).cast("bigint")).alias("summary_rows"), "summary_tech",
-        F.coalesce("fact_rows", F.lit(0).cast("bigint")).alias("fact_rows"), "fact_tech")
+    """Technical amount per month through input, summary and fact.
+
+    The summary is built once: its sums per contract and month give both its own and the fact's.
+    """
+    amounts = contract_sums(summary, dimension, "process_month").select("process_month", "summary_rows", "summary_tech", *fact_amounts())
+    built = amounts.groupBy("process_month").agg(
+        F.sum("summary_rows").alias("summary_rows"), F.sum("summary_tech").alias("summary_tech"),
+        F.sum("fact_rows").alias("fact_rows"), F.sum("amount_tech").alias("fact_tech"))
+    delivered = transactions.groupBy("process_month").agg(F.count(F.lit(1)).alias("input_rows"), F.sum("amount_tech").alias("input_tech"))
+    none = F.lit(0).cast("bigint")
+    return delivered.join(built, "process_month", "left").select(
+        "process_month", "input_rows", "input_tech", F.coalesce("summary_rows", none).alias("summary_rows"), "summary_tech",
+        F.coalesce("fact_rows", none).alias("fact_rows"), "fact_tech")
 
 
 # ---------------------------------------------------------------- deliveries

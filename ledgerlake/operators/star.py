@@ -269,23 +269,31 @@ def fact_table(summary: DataFrame, dimension: DataFrame, batch_column: str | Non
     return joined.select(*FACT_COLUMNS, *extra)
 
 
-def contract_totals(summary: DataFrame, dimension: DataFrame, *by: str) -> DataFrame:
-    """The fact's rows and amounts per contract and the columns ``by``, without building the fact.
+def contract_sums(summary: DataFrame, dimension: DataFrame, *by: str) -> DataFrame:
+    """The summary's rows and amounts per contract and the columns ``by``, with how the fact repeats them.
 
     The summary is summed per contract first, so a contract holding a large share of all rows
     reaches the join as a few rows, and the dimension has one row per contract: how often it
     repeats fact rows (``contract_rows``, NULL when unmatched) and its smallest type.
     """
     totals = summary.groupBy(*CONTRACT_KEY, *by).agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("amount_tech").alias("_tech"), F.sum("amount_national").alias("_national"))
+        F.count(F.lit(1)).alias("summary_rows"), F.sum("amount_tech").alias("summary_tech"), F.sum("amount_national").alias("summary_national"))
     contracts = dimension.groupBy(*CONTRACT_KEY).agg(
         F.count(F.lit(1)).alias("contract_rows"), F.min("customer_type").alias("contract_type"))
+    return totals.join(contracts, list(CONTRACT_KEY), "left")
+
+
+def fact_amounts() -> list[Column]:
+    """The fact's rows and amounts from the columns of :func:`contract_sums`."""
     repeats = F.coalesce("contract_rows", F.lit(1))
     # These precisions keep the product exact: 28 + 9 + 1 digits.
     times = lambda amount, scale: F.col(amount).cast(f"decimal(28,{scale})") * repeats.cast("decimal(9,0)")
-    return totals.join(contracts, list(CONTRACT_KEY), "left").select(
-        *CONTRACT_KEY, *by, "contract_rows", "contract_type", (F.col("_rows") * repeats).alias("fact_rows"),
-        times("_tech", 2).alias("amount_tech"), times("_national", 8).alias("amount_national"))
+    return [(F.col("summary_rows") * repeats).alias("fact_rows"), times("summary_tech", 2).alias("amount_tech"), times("summary_national", 8).alias("amount_national")]
+
+
+def contract_totals(summary: DataFrame, dimension: DataFrame, *by: str) -> DataFrame:
+    """The fact's rows and amounts per contract and the columns ``by``, without building the fact."""
+    return contract_sums(summary, dimension, *by).select(*CONTRACT_KEY, *by, "contract_rows", "contract_type", *fact_amounts())
 
 
 def build_fact(transactions: DataFrame, accounts: DataFrame, rates: DataFrame,

@@ -245,8 +245,10 @@ def month_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each load of a month changed, per contract, against the month's load before."""
     raw = RawTables(spark, source_dir)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
-    summaries = batch_summaries(raw.transactions, raw.accounts, raw.rates)
-    return history.fact_month_changes(summaries, dimension, DELIVERY_DAY)
+    # Stored first, since the list of loads and the totals both come from it.
+    path = f"{run_folder(spark, 'month-changes')}/batch_summary"
+    lake.refresh_table(batch_summaries(raw.transactions, raw.accounts, raw.rates), path)
+    return history.fact_month_changes(spark.read.parquet(path), dimension, DELIVERY_DAY)
 
 
 def check_key_metrics(spark: SparkSession, source_dir: str, max_change: float = 0.5, block: bool = False) -> DataFrame:
@@ -257,8 +259,11 @@ def check_key_metrics(spark: SparkSession, source_dir: str, max_change: float =
     """
     raw = RawTables(spark, source_dir)
     dimension = star.contract_dimension(raw.contracts, raw.special_contracts, raw.partners)
-    loaded = lake.latest_batch_per_month(batch_summaries(raw.transactions, raw.accounts, raw.rates), "process_month", DELIVERY_DAY)
-    path = f"{run_folder(spark, 'quality')}/key_metrics"
+    root = run_folder(spark, "quality")
+    # Stored first, as the newest batch of each month is found from the summary itself.
+    lake.refresh_table(batch_summaries(raw.transactions, raw.accounts, raw.rates), f"{root}/batch_summary")
+    loaded = lake.latest_batch_per_month(spark.read.parquet(f"{root}/batch_summary"), "process_month", DELIVERY_DAY)
+    path = f"{root}/key_metrics"
     lake.refresh_table(history.key_metric_checks(loaded, dimension, max_change), path)
     report = spark.read.parquet(path)
     if block:
