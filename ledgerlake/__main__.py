@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerlake.plans import analytics, extract, load, quality_jobs, stage, stream_jobs
+from ledgerlake.plans import analytics, extract, layers, load, quality_jobs, stage, stream_jobs
 from ledgerlake.session import build_session
 
 JOBS = {
@@ -22,6 +22,9 @@ JOBS = {
     "load-fact": load.load_fact_incrementally,
     "load-products": load.load_products,
     "warehouse": load.run_warehouse,
+    "layers": layers.run_layers,
+    "totals-view": load.totals_by_level,
+    "publish-claims": quality_jobs.validated_claims,
     "validate": quality_jobs.validation_run,
     "gate": quality_jobs.gate_transactions,
     "stream-stage": stream_jobs.stream_stage_ledger,
