@@ -1,5 +1,7 @@
 """Layers linked by names alone, and tables published as versions."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from ledgerlake.sinks.versions import VersionedTable
 from ledgerlake.sinks.warehouse import SchemaDriftError
 from tests.helpers import duckdb_rows, scale_dir
 
-NAMES = Databases("raw-test", "stage-test", "analytics_test", "warehouse_test", "operations_test")
+# The log keeps the records of all runs under one name, so these tests use a name of their own.
+NAMES = Databases("raw-test", "stage-test", "analytics_test", "warehouse_test", f"operations_{uuid.uuid4().hex}")
 
 
 def expected_counts(folder):
@@ -33,7 +36,7 @@ def test_every_name_follows_the_last_run(spark):
     fact = spark.newSession().table("warehouse_test.fact_table")
     assert fact.agg(F.sum("amount_tech")).first()[0] == duckdb_rows(f"SELECT sum(amount_tech) FROM ({operator_sql('fact_table')}) f", scale_dir("sf0.001"))[1][0][0]
     assert dict(spark.table("warehouse_test.product_dimension").dtypes)["tariff_code"] == "string"
-    runs = spark.table("operations_test.job_runs").groupBy("run_id").agg(F.count("*").alias("jobs"), F.sum("rows"), F.min("status").alias("status")).collect()
+    runs = spark.table(f"{NAMES.log}.job_runs").groupBy("run_id").agg(F.count("*").alias("jobs"), F.sum("rows"), F.min("status").alias("status")).collect()
     assert [(run["jobs"], run["status"]) for run in runs] == [(22, "succeeded")] * 3
 
 
