@@ -3,9 +3,9 @@
 A procedure call cannot be split, so parallelism comes from several calls
 (for example one per month): each call is one input partition, executed by a
 task that opens its own DB-API connection, runs the call and streams the rows
-in ``fetchmany`` batches, which reach Spark as Arrow batches. Every value arrives as nullable text, as a result
-set fetched column by column would; typing happens afterwards against the
-catalog (:func:`ledgerlake.functions.schema.conform_schema`).
+in ``fetchmany`` batches, which reach Spark as Arrow batches. Every value arrives
+as nullable text, as a result set fetched column by column would; typing happens
+afterwards against the catalog (:func:`ledgerlake.functions.schema.conform_schema`).
 
 Where a procedure takes a value, such as a month, the calls given decide what the source is
 asked for; filters on the result run in Spark. (Spark keeps a Python source's pushed filters
