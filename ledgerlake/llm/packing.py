@@ -4,13 +4,15 @@ A document longer than a sequence is cut into full pieces behind one shorter fir
 Only the lengths matter for packing, so the search works on the number of pieces of each
 length: at most one count per token of a sequence, however many documents there are.
 It completes the longest piece left with the fillings that waste least (branch and
-bound, with the best-fit filling as first incumbent) and applies a filling as often as
-its lengths last. The pieces then find their places by their number within their length.
+bound) and applies a filling as often as its lengths last. The best-fit packing is the
+incumbent: it stays unless the search needs fewer sequences. The pieces then find their
+places by their number within their length.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 import re
 import zlib
@@ -145,13 +147,50 @@ def complete_sequence(room: int, counts: np.ndarray, steps: int = SEARCH_STEPS)
     return best[1]
 
 
-def pack_lengths(counts: np.ndarray, sequence_tokens: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int, int]]:
-    """Places for ``counts[n]`` pieces of each length n, in sequences as few as the search finds.
+# (length, first number, first sequence, uses, offset, count): of the pieces of that length, ``count``
+# from the first number on fill sequences from the first on, ``uses`` in each, side by side from the offset.
+Places = list[tuple[int, int, int, int, int, int]]
 
-    Rows (length, first number, first sequence, uses, offset, count): of the pieces of that
-    length, ``count`` from the first number on fill sequences from the first on, ``uses`` in
-    each, side by side from the offset.
+
+def best_fit(counts: np.ndarray, sequence_tokens: int = SEQUENCE_TOKENS) -> Places:
+    """Pieces from the longest down, each in the fullest sequence that has room for it.
+
+    Sequences with equal room are handled together, so the work grows with the number of
+    lengths, not of pieces.
     """
+    rooms: list[list[tuple[int, int]]] = [[] for _ in range(sequence_tokens + 1)]  # first sequence and how many
+    places, sequences = [], 0
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left, number, room = int(counts[length]), 0, length
+        while left:
+            while room < sequence_tokens and not rooms[room]:
+                room += 1
+            if not rooms[room]:
+                new = math.ceil(left / (sequence_tokens // length))
+                rooms[room].append((sequences, new))
+                sequences += new
+            first, alike = rooms[room].pop()
+            uses = min(room // length, left)
+            filled = min(alike, left // uses)
+            places.append((length, number, first, uses, sequence_tokens - room, uses * filled))
+            rooms[room - uses * length].append((first, filled))
+            if alike > filled:
+                rooms[room].append((first + filled, alike - filled))
+            number, left = number + uses * filled, left - uses * filled
+    return places
+
+
+def count_sequences(places: Places) -> int:
+    return max((first + count // uses for _, _, first, uses, _, count in places), default=0)
+
+
+def pack_lengths(counts: np.ndarray, sequence_tokens: int = SEQUENCE_TOKENS) -> Places:
+    """Places for ``counts[n]`` pieces of each length n, never in more sequences than best fit takes."""
+    return min(best_fit(counts, sequence_tokens), complete_lengths(counts, sequence_tokens), key=count_sequences)
+
+
+def complete_lengths(counts: np.ndarray, sequence_tokens: int = SEQUENCE_TOKENS) -> Places:
+    """Places by filling up the longest piece left, again and again."""
     counts = counts.copy()
     taken = np.zeros_like(counts)
     places, sequence = [], 0
@@ -172,7 +211,7 @@ def pack_lengths(counts: np.ndarray, sequence_tokens: int = SEQUENCE_TOKENS) ->
     return places
 
 
-def _place(places: list[tuple[int, int, int, int, int, int]]):
+def _place(places: Places):
     """Task function: sequence and offset of pieces, from their number within their length."""
     table = np.array(sorted(places), dtype=np.int64).reshape(-1, 6)
     # Numbers from 0 within all lengths: where each length's pieces begin.
