@@ -151,8 +151,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 found[at] += [(match.start(), order, match.end()) for match in matches(texts[at]) if rule.accepts(match)]
         secrets = []
         for text, spans in zip(texts, found, strict=True):
-            place = (lambda end: end) if text.isascii() else (lambda end, text=text: len(text[:end].decode("utf-8", "replace")))
-            secrets.append([{"kind": rules[order].kind, "start": place(start), "end": place(end)} for start, order, end in sorted(spans)])
+            places = sorted(spans)
+            if places and not text.isascii():  # code points before each byte, counted once: all but continuation bytes
+                before = np.concatenate(([0], np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)))
+                places = [(int(before[start]), order, int(before[end])) for start, order, end in places]
+            secrets.append([{"kind": rules[order].kind, "start": start, "end": end} for start, order, end in places])
         return {"doc_id": ids, "secrets": secrets}
 
     return map_texts(docs, id_col, text_col, "doc_id long, secrets array<struct<kind: string, start: long, end: long>>", scan)
