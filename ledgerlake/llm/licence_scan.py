@@ -37,10 +37,8 @@ class State:
     length: int
     link: int = -1
     following: dict[int, int] = field(default_factory=dict)
-    #: One place where the state's runs end: wording, words up to there.
-    ends: tuple[int, int] = (-1, 0)
-    #: Wordings that contain the state's runs.
-    wordings: set[int] = field(default_factory=set)
+    #: By wording, after how many of its words the state's runs end.
+    ends: dict[int, list[int]] = field(default_factory=dict)
     #: Names that are the state's own longest run, and names that end every run of it.
     named: list[int] = field(default_factory=list)
     also_named: list[int] = field(default_factory=list)
@@ -57,17 +55,17 @@ class LicenceAutomaton:
         self.vocabulary = {word: number for number, word in enumerate(sorted({word for text in texts for word in text}))}
         self.states = [State(0)]
         coded = [[self.vocabulary[word] for word in text] for text in texts]
-        for wording, text in enumerate(coded):
+        for text in coded:
             last = 0
-            for place, word in enumerate(text):
-                last = self._extend(last, word, (wording, place + 1))
+            for word in text:
+                last = self._extend(last, word)
         for wording, text in enumerate(coded):
             at = 0
-            for word in text:
+            for place, word in enumerate(text, 1):
                 at = self.states[at].following[word]
                 up = at
-                while up and wording not in self.states[up].wordings:
-                    self.states[up].wordings.add(wording)
+                while self.states[up].length >= LEAST_RUN:
+                    self.states[up].ends.setdefault(wording, []).append(place)
                     up = self.states[up].link
             if wording < self.names:
                 self.states[at].named.append(wording)
@@ -75,12 +73,12 @@ class LicenceAutomaton:
             above = self.states[state.link]
             state.also_named = above.also_named + above.named
 
-    def _extend(self, last: int, word: int, ends: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: int) -> int:
         """Append a word to the runs that end in ``last``; the state of the new longest run."""
         states = self.states
         if (known := states[last].following.get(word)) is not None:
             return known if states[known].length == states[last].length + 1 else self._split(last, word, known)
-        states.append(State(states[last].length + 1, ends=ends))
+        states.append(State(states[last].length + 1))
         new, at = len(states) - 1, last
         while at >= 0 and word not in states[at].following:
             states[at].following[word] = new
@@ -95,7 +93,7 @@ class LicenceAutomaton:
     def _split(self, at: int, word: int, known: int) -> int:
         """Give the shorter runs of ``known`` a state of their own."""
         states = self.states
-        states.append(State(states[at].length + 1, states[known].link, dict(states[known].following), states[known].ends))
+        states.append(State(states[at].length + 1, states[known].link, dict(states[known].following)))
         copy = len(states) - 1
         states[known].link = copy
         while at >= 0 and states[at].following.get(word) == known:
@@ -134,21 +132,36 @@ class LicenceAutomaton:
         return names, runs
 
     def chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
-        """Covered spans (wording, first word, last word, share of the wording), from runs in order."""
-        open_chains: dict[int, list[int]] = {}
-        spans = []
+        """Covered spans (wording, first word, last word, share of the wording), from runs in order.
+
+        A chain takes runs in the order in which the wording has them and counts each word of
+        the wording once, so repeated or reordered fragments don't add up.
+        """
+        # By wording, chains that may go on: last word, words of the wording reached, words covered, first word.
+        going: dict[int, list[tuple[int, int, int, int]]] = {}
+        best: dict[tuple[int, int], tuple[int, int]] = {}
         for first, length, state in runs:
-            for wording in self.states[state].wordings:
-                chain = open_chains.get(wording)
-                if chain and first - chain[1] - 1 <= MOST_GAP:
-                    chain[2] += first + length - 1 - max(chain[1], first - 1)
-                    chain[1] = first + length - 1
-                else:
-                    if chain:
-                        spans.append((wording, *chain))
-                    open_chains[wording] = [first, first + length - 1, length]
-        spans += [(wording, *chain) for wording, chain in open_chains.items()]
-        return [(wording, first, last, min(1.0, covered / self.sizes[wording])) for wording, first, last, covered in spans]
+            last = first + length - 1
+            for wording, ends in self.states[state].ends.items():
+                earlier = [chain for chain in going.get(wording, ()) if first - chain[0] - 1 <= MOST_GAP]
+                longer = []
+                for end in ends:
+                    covered, begin = length, first
+                    for before, reached, words, start in earlier:
+                        more = words + min(length, end - reached, last - before)
+                        if end > reached and last > before and more > covered:
+                            covered, begin = more, start
+                    longer.append((last, end, covered, begin))
+                    best[wording, begin] = max(best.get((wording, begin), (0, 0)), (covered, last))
+                going[wording] = earlier + longer
+        spans: list[tuple[int, int, int, int]] = []
+        for (wording, first), (covered, last) in sorted(best.items()):
+            if spans and spans[-1][0] == wording and first <= spans[-1][2]:  # of overlapping chains, the one that covers most
+                if covered <= spans[-1][3]:
+                    continue
+                spans.pop()
+            spans.append((wording, first, last, covered))
+        return [(wording, first, last, covered / self.sizes[wording]) for wording, first, last, covered in spans]
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", names: tuple[tuple[str, str], ...] = NAMES,
