@@ -117,7 +117,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """Write a record per page below ``folder``, with a table of where each lies.
 
     Of pages with equal payloads of ``REFER_BYTES`` or more, the one with the largest id
-    stores it and the others refer to it. A null payload is empty; a null URL is left out
+    stores it and the others refer to it; a page without an id stores its own. A null payload is empty; a null URL is left out
     of the record. ``date`` is the time of capture that records carry.
     """
     payload = F.coalesce(pages[payload_col].cast("string"), F.lit(""))
@@ -214,7 +214,8 @@ def parse_record(data: bytes) -> dict:
     head, block = zlib.decompress(data, wbits=31).split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, payload = block[:int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
-    number = lambda name: int(fields[name].removeprefix("<urn:capture:").removesuffix(">")) if name in fields else None
+    named = lambda name: fields.get(name, "").removeprefix("<urn:capture:").removesuffix(">")
+    number = lambda name: int(named(name)) if named(name) not in ("", str(None)) else None
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and hashlib.sha1(payload).hexdigest() != digest:

@@ -139,14 +139,16 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, nearest: int = 5, id
     Equal scores go to the smaller id. Vectors that are null, empty, zero, or hold a null or
     non-finite component take no part, nor do those of another length than most have. Ids are
     unique within each table. The splits are fitted on at most ``sample_rows`` vectors, those
-    with the smallest hashes; every row is indexed. An empty table gives an empty result.
+    with the smallest hashes; every row is indexed. Rows without an id take no part, and rows that
+    repeat both id and vector count once. An empty table gives an empty result.
     """
     shared_root(rows.sparkSession)
-    finite = "vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
+    finite = "id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
     clean = lambda table: table.select(table[id_col].cast("long").alias("id"), table[vector_col].cast("array<double>").alias("vector")).where(finite)
     lengths = clean(rows).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     of_length = F.size("vector") == (lengths["length"] if lengths else 0)
-    all_rows, all_queries = clean(rows).where(of_length), clean(queries).where(of_length)
+    all_rows = clean(rows).where(of_length).repartition("vector").dropDuplicates(["vector", "id"])
+    all_queries = clean(queries).where(of_length).dropDuplicates(["vector", "id"])
     # Of equal vectors, only the smallest ids can be among the nearest.
     members = (all_rows.withColumn("place", F.row_number().over(W.partitionBy("vector").orderBy("id")))
                .where(F.col("place") <= nearest + 1).checkpoint())

@@ -32,6 +32,23 @@ def test_archive_round_trip(spark):
     assert capture_index.find_captures(spark, folder, spark.createDataFrame([("http://c.example/",)], "url string")).count() == 0
 
 
+def test_pages_without_id_store_their_payload(spark):
+    pages = [(None, "http://a.example/", "é" * 600), (None, None, None), (3, "http://a.example/", "é" * 600), (2, "http://b.example/", "é" * 600)]
+    table, folder = spark.createDataFrame(pages, "page_id long, url string, html string"), run_folder(spark, "archives")
+    capture_index.write_archives(table, folder)
+    capture_index.build_index(spark, folder)
+    found = [(row.record_id, row.payload_bytes, row.record_type, row.refers_to) for row in capture_index.find_captures(spark, folder, table).collect()]
+    assert sorted(found, key=str) == sorted([(None, 1200, "response", None), (None, 0, "response", None), (3, 1200, "response", None),
+                                             (2, 1200, "revisit", 3)], key=str)
+
+
+def test_vectors_without_id_and_repeated_rows(spark):
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (3, [0.0, 1.0]), (1, [1.0, 0.0])],
+                                 "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id = 1 or vec_id is null")).collect()
+    assert sorted((row.query_id, row.rank, row.vec_id) for row in found) == [(1, 1, 2), (1, 2, 3)]
+
+
 def test_neighbours_of_few_rows_are_exact(spark):
     rng = np.random.default_rng(1)
     vectors = [rng.standard_normal(8).tolist() for _ in range(40)]
@@ -88,6 +105,37 @@ def test_word_tokenizer_equals_the_tokenizer():
     assert [part.tolist() for part in np.split(ids, ends[:-1])] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def _plain_best_fit(lengths, room_of_sequence):
+    free = []
+    for length in sorted(lengths, reverse=True):
+        fitting = min((room for room in free if room >= length), default=None)
+        if fitting is not None:
+            free.remove(fitting)
+        free.append((room_of_sequence if fitting is None else fitting) - length)
+    return len(free)
+
+
+@pytest.mark.parametrize("low, high, size", [(680, 1030, 2048), (500, 700, 2048), (1, 2048, 2048), (1, 60, 128), (100, 101, 2048)])
+def test_packing_takes_no_more_sequences_than_best_fit(low, high, size):
+    rng = random.Random(low)
+    lengths = [rng.randint(low, min(high, size)) for _ in range(1500)]
+    counts = np.bincount(lengths, minlength=size + 1)
+    plain = _plain_best_fit(lengths, size)
+    assert packing.count_sequences(packing.best_fit(counts, size)) == plain
+    assert packing.count_sequences(packing.pack_lengths(counts, size)) <= plain
+    for places in (packing.best_fit(counts, size), packing.complete_lengths(counts, size)):
+        filled, placed = defaultdict(list), defaultdict(int)
+        for length, number, first, uses, offset, count in places:
+            assert placed[length] == number and count % uses == 0
+            placed[length] += count
+            for sequence in range(first, first + count // uses):
+                filled[sequence].append((offset, offset + uses * length))
+        assert dict(placed) == {length: int(counts[length]) for length in set(lengths)}
+        for spans in filled.values():
+            ends = [end for _, end in sorted(spans)]
+            assert [start for start, _ in sorted(spans)] == [0, *ends[:-1]] and ends[-1] <= size
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["some", "words", "tokeniser"], k=rng.randrange(1, 90))) for _ in range(300)] + [None, "", "long " * 1000] + ["same"] * 3
@@ -101,13 +149,7 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     for places in sequences.values():
         ends = [offset + length for offset, length in sorted(places)]
         assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 128
-    free: list[int] = []  # best fit, longest first
-    for length in sorted((piece.length for piece in pieces), reverse=True):
-        fitting = min((room for room in free if room >= length), default=None)
-        if fitting is not None:
-            free.remove(fitting)
-        free.append((128 if fitting is None else fitting) - length)
-    assert len(sequences) <= len(free)
+    assert len(sequences) <= _plain_best_fit([piece.length for piece in pieces], 128)
     assert packing.pack_documents(rows.limit(0), TOKENIZER).count() == 0
 
 

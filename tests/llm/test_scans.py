@@ -3,13 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerlake.llm import licence_scan, secret_scan, toxicity
 
 # Invented credentials.
 SECRETS = ["é password = 'abcdefgh1' x", "Token:short secret=abc", "AKIAABCDEFGHIJKL AKIASHORT", "0" * 31 + " " + "0123456789abcdef" * 2,
-           None, "", "api_key: " + "Ab1/" * 5000, "-----BEGIN RSA PRIVATE KEY-----", "token=token=abcdefgh"]
+           None, "", "日本 é token=abcdefgh 🙂 " * 50, "api_key: " + "Ab1/" * 5000, "-----BEGIN RSA PRIVATE KEY-----", "token=token=abcdefgh"]
 
 
 def test_secrets_equal_a_full_scan(spark):
@@ -21,7 +22,7 @@ def test_secrets_equal_a_full_scan(spark):
             pattern = re.compile(rule.pattern, re.ASCII | (re.IGNORECASE if rule.ignore_case else 0))
             expected += [(m.start(), order, rule.kind, m.end()) for m in pattern.finditer(text or "") if rule.accepts(m)]
         assert found[i] == [(kind, start, end) for start, _, kind, end in sorted(expected)]
-    assert found[0] and found[2] and found[3] and found[6] and found[7]
+    assert found[0] and found[2] and found[3] and len(found[6]) == 50 and found[7] and found[8]
 
 
 @pytest.mark.parametrize("pattern, text", [("ab[cd]ef+", "xabdeffx"), ("(foo|barbaz)qux", "barbazqux"), ("a?bcd.*efg", "bcd--efg"), ("(abc){2,}", "abcabc")])
@@ -42,6 +43,29 @@ def test_licences(spark):
     assert found[4][0] == [("mit", 1)] and found[5][0] == [("apache", 20_000)]
 
 
+def test_licence_fragments_do_not_add_up():
+    automaton = licence_scan.LicenceAutomaton()
+    notice = licence_scan.words_of(dict(licence_scan.WORDINGS)["isc"].encode())
+    share = lambda words: max((share for wording, *_, share in automaton.chains(automaton.matches(np.array([automaton.vocabulary.get(word, -1) for word in words]))[1])
+                               if automaton.labels[wording] == "isc"), default=0.0)
+    eighths = [notice[i:i + 8] for i in range(0, len(notice), 8)]
+    assert share(notice) == 1.0
+    assert share(notice[:8] * 12) <= 8 / len(notice) + 1e-9
+    assert share([word for part in eighths[::-1] for word in part]) < licence_scan.LEAST_SHARE
+    assert share(notice[:20] + notice[30:]) == pytest.approx(1 - 10 / len(notice), abs=0.02)  # shortened
+    assert share(notice[:8] * 3 + notice) == 1.0
+
+
+def test_licence_names_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    texts = [" ".join(rng.choices(["MIT", "license", "Apache", "general", "public", "é", "license-", "x2"], k=60)) for _ in range(40)]
+    for row in licence_scan.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].lower())
+        expected = [(at, label) for phrase, label in phrases.items() for at in range(len(words)) if words[at:at + len(phrase.split())] == phrase.split()]
+        assert row.n_words == len(words) and sorted((name.first_word, name.label) for name in row.names) == sorted(expected)
+
+
 def test_maximal_segments_are_the_best_ones():
     rng = random.Random(2)
     for _ in range(200):
