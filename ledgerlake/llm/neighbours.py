@@ -4,7 +4,8 @@ The trees split at medians of random projections; all nodes of a level share one
 direction, so a forest is small however many leaves it has. A query walks all trees
 through one priority queue, which always goes on at the split that it is nearest to, and
 visits a fixed share of leaves. Each leaf ranks its rows exactly against the queries
-that reach it.
+that reach it. A query is copied to every leaf it visits, so the number of leaves is
+bounded: beyond that, larger tables have larger leaves, and copies grow with the table.
 
 Equal vectors are indexed once. Of each, the smallest ids are kept that can appear in a
 result, so no row is lost when one vector fills a large part of the table.
@@ -33,7 +34,14 @@ LEAF_ROWS = 512
 VISIT_SHARE = 0.2
 #: Most vectors that the splits are fitted on.
 SAMPLE_ROWS = 20_000
-MOST_DEPTH = 16
+#: Levels of a tree at most: with a fifth of the leaves visited, a query has no more than 154 copies.
+MOST_DEPTH = 7
+#: Most rows that a batch of vectors with their leaves holds.
+SPREAD_ROWS = 1 << 15
+#: Most scores of a leaf that are held at once.
+BLOCK_SCORES = 1 << 21
+#: By how much a matrix product may differ from the exact score.
+ROUNDING = 1e-12
 
 
 @dataclass
@@ -103,9 +111,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _to_leaves(forest: ProjectionForest, visits: int | None):
     """Task function: a row per vector and leaf; with ``visits`` those a query searches, else those it lies in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, SPREAD_ROWS // (visits or len(forest.splits)))
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
                 vectors = _unit(_matrix(part.column("vector")))
                 leaves = list(forest.leaves(vectors)) if visits is None else [forest.search(vector, visits) for vector in vectors]
                 rows = np.repeat(np.arange(len(leaves)), [len(found) for found in leaves])
@@ -115,20 +124,33 @@ def _to_leaves(forest: ProjectionForest, visits: int | None):
     return run
 
 
+def rank_rows(ids: np.ndarray, vectors: np.ndarray, wanted: np.ndarray, nearest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each wanted vector's nearest rows by exact cosine, ties to smaller ids: its number, the rows' numbers and scores.
+
+    Matrix products find the rows that can be among the nearest; only these are scored exactly.
+    """
+    step = max(1, BLOCK_SCORES // len(ids))
+    for start in range(0, len(wanted), step):
+        part = wanted[start:start + step]
+        rough = part @ vectors.T
+        kept = min(nearest, len(ids))
+        asked, near = np.nonzero(rough >= np.partition(rough, -kept, axis=1)[:, -kept, None] - ROUNDING)
+        scores = np.concatenate([(vectors[near[i:i + SPREAD_ROWS]] * part[asked[i:i + SPREAD_ROWS]]).sum(axis=1) for i in range(0, len(near), SPREAD_ROWS)])
+        order = np.lexsort((ids[near], -scores, asked))
+        asked = asked[order]
+        best = np.arange(len(asked)) - np.searchsorted(asked, asked) < nearest
+        yield start + asked[best], near[order][best], scores[order][best]
+
+
 def _rank_leaf(nearest: int):
     """Group function: each query's nearest rows of the leaf, by exact cosine in double precision."""
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        found = ([], [], [])
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if rows.num_rows and queries.num_rows:
             ids, query_ids = (table.column("id").to_numpy() for table in (rows, queries))
             vectors, wanted = (_unit(_matrix(table.column("vector").combine_chunks())) for table in (rows, queries))
-            for query_id, vector in zip(query_ids.tolist(), wanted, strict=True):
-                scores = (vectors * vector).sum(axis=1)
-                best = np.lexsort((ids, -scores))[:nearest]
-                for column, values in zip(found, ([query_id] * len(best), ids[best].tolist(), scores[best].tolist()), strict=True):
-                    column += values
-        return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64())],
-                        ["query", "id", "score"])
+            found += [(query_ids[asked], ids[near], scores) for asked, near, scores in rank_rows(ids, vectors, wanted, nearest)]
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query", "id", "score"])
     return run
 
 
@@ -144,7 +166,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, nearest: int = 5, id
     """
     shared_root(rows.sparkSession)
     finite = "id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
-    clean = lambda table: table.select(table[id_col].cast("long").alias("id"), table[vector_col].cast("array<double>").alias("vector")).where(finite)
+    # Floats stay floats until they are scored, which halves what is moved.
+    kind = lambda table: "array<float>" if table.select(table[vector_col]).dtypes[0][1] == "array<float>" else "array<double>"
+    clean = lambda table: table.select(table[id_col].cast("long").alias("id"), table[vector_col].cast(kind(table)).alias("vector")).where(finite)
     lengths = clean(rows).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     of_length = F.size("vector") == (lengths["length"] if lengths else 0)
     all_rows = clean(rows).where(of_length).repartition("vector").dropDuplicates(["vector", "id"])
@@ -161,9 +185,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, nearest: int = 5, id
     forest = ProjectionForest.fit(_unit(_matrix(sample.column(0).combine_chunks())), trees, depth)
     visits = math.ceil(visit_share * trees * (1 << depth))
     wanted = all_queries.groupBy("vector").agg(F.min("id").alias("id"))
-    schema = "leaf long, id long, vector array<double>"
-    found = (distinct.mapInArrow(_to_leaves(forest, None), schema).groupBy("leaf")
-             .cogroup(wanted.mapInArrow(_to_leaves(forest, visits), schema).groupBy("leaf"))
+    schema = "leaf long, id long, vector "
+    found = (distinct.mapInArrow(_to_leaves(forest, None), schema + kind(rows)).groupBy("leaf")
+             .cogroup(wanted.mapInArrow(_to_leaves(forest, visits), schema + kind(queries)).groupBy("leaf"))
              .applyInArrow(_rank_leaf(nearest + 1), "query long, id long, score double"))
     best = W.partitionBy("query").orderBy(F.desc("score"), "id")
     classes = (found.groupBy("query", "id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best))

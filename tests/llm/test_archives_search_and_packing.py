@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -76,6 +77,35 @@ def test_neighbours_over_several_leaves_are_nine_in_ten(spark):
     assert len(found & nearest) >= 0.9 * len(nearest)
 
 
+def test_query_copies_stay_bounded_in_large_tables(spark, monkeypatch):
+    """Small leaves stand in for a large table: a query reaches no more leaves, in batches of bounded size."""
+    monkeypatch.setattr(neighbours, "SPREAD_ROWS", 1000)
+    visits, search = [], neighbours._to_leaves
+
+    def spread(forest, leaves):
+        visits.append(leaves)
+        return search(forest, leaves)
+
+    monkeypatch.setattr(neighbours, "_to_leaves", spread)
+    vectors = np.random.default_rng(5).standard_normal((1200, 8))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    assert neighbours.nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), leaf_rows=1).count() == 24 * 5
+    assert visits == [None, 154]
+    forest = neighbours.ProjectionForest.fit(vectors, 6, 7)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1200)), pa.array(vectors.tolist())], ["id", "vector"])
+    sizes = [part.num_rows for part in search(forest, 154)(iter([batch]))]
+    assert max(sizes) <= 1000 and sum(sizes) == 1200 * 154
+
+
+def test_ranked_rows_equal_a_full_sort(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_SCORES", 700)
+    vectors = neighbours._unit(np.random.default_rng(6).integers(-1, 2, (300, 5)) + np.array([0, 0, 0, 0, 1.5]))  # many equal scores
+    ids = np.random.default_rng(7).permutation(300)
+    for count in (3, 300):
+        found = [tuple(map(int, pair)) for asked, near, _ in neighbours.rank_rows(ids[:count], vectors[:count], vectors[:50], 6) for pair in zip(asked, near)]
+        assert found == [(query, int(row)) for query in range(50) for row in np.lexsort((ids[:count], -(vectors[:count] * vectors[query]).sum(axis=1)))[:6]]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(1)
     docs = [(i, " ".join(["w"] * rng.randrange(1, 50)), rng.choice(["a", "a", "a", "b", "c", None]), 1) for i in range(3000)] + [(3000, None, "a", 1), (3001, "", None, 1)]
