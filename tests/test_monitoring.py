@@ -1,5 +1,7 @@
 """Stored monthly summaries, totals by level and validated claims. Small rows are made up for the tests."""
 
+import itertools
+import uuid
 from collections import defaultdict
 from decimal import Decimal
 
@@ -75,3 +77,26 @@ def test_month_that_fails_keeps_what_was_published(spark, tmp_path):
     runs = spark.read.json(f"{tmp_path}/claims/runs")
     assert runs.groupBy("job").count().where("count = 3").count() == 5
     assert lake.read_months(spark, f"{tmp_path}/claims/published", second.schema).count() == 3
+
+
+def test_totals_by_level_count_contracts_without_copying_rows(spark):
+    """Made-up facts: contracts repeat over months and accounts, and some match no contract type."""
+    facts = [(202101 + i % 3, 1602 + i % 2, None if i % 5 == 0 else 1, i % 4, i) for i in range(60)]
+    key = [F.lit(1).alias(c) for c in CONTRACT_KEY[1:]]
+    fact = spark.createDataFrame(facts, "process_month int, account_code int, contract_type int, k int, amount_tech int")
+    spark.sql("CREATE DATABASE IF NOT EXISTS level_tests")
+    table = "level_tests.fact_" + uuid.uuid4().hex[:8]
+    (fact.select("process_month", "account_code", "contract_type", F.col("k").alias(CONTRACT_KEY[0]), *key, F.col("amount_tech").cast("decimal(28,2)"),
+                 F.lit(None).cast("decimal(38,8)").alias("amount_national")).write.saveAsTable(table))
+    load.publish_totals_view(spark, table, "level_tests.totals")
+    totals, names = spark.table("level_tests.totals"), ("process_month", "account_code", "contract_type")
+    expected = {}
+    for chosen in itertools.product((False, True), repeat=3):
+        level = ",".join(name for name, taken in zip(names, chosen) if taken) or "all"
+        for row in facts:
+            at = expected.setdefault((level, *(value if taken else None for value, taken in zip(row, chosen))), [0, set(), 0])
+            at[0], at[2] = at[0] + 1, at[2] + row[4]
+            at[1].add(row[3])
+    found = {(r.level, r.process_month, r.account_code, r.contract_type): (r.fact_rows, r.contracts, int(r.amount_tech)) for r in totals.collect()}
+    assert found == {place: (rows, len(contracts), amount) for place, (rows, contracts, amount) in expected.items()}
+    assert "Expand" not in totals._jdf.queryExecution().executedPlan().toString()
