@@ -100,3 +100,15 @@ def test_totals_by_level_count_contracts_without_copying_rows(spark):
     found = {(r.level, r.process_month, r.account_code, r.contract_type): (r.fact_rows, r.contracts, int(r.amount_tech)) for r in totals.collect()}
     assert found == {place: (rows, len(contracts), amount) for place, (rows, contracts, amount) in expected.items()}
     assert "Expand" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_last_batches_are_found_without_shuffling_the_rows(spark):
+    rows = spark.createDataFrame([(202101, 1, "old"), (202101, 2, "new"), (202102, 1, "kept")], "month int, batch int, s string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # all tables count as large
+    try:
+        last = lake.latest_batch_per_month(rows, "month", "batch")
+        assert sorted(row.s for row in last.collect()) == ["kept", "new"]
+        assert "BroadcastHashJoin" in last._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
